@@ -70,6 +70,17 @@ def default_measures(df: DataFrame) -> DataFrame:
     return df.select(*rest, *[measure_column(df, n, measures[n]) for n in sorted(present)])
 
 
+def normalized_columns(raw: DataFrame) -> list[Column]:
+    """The 16 snapshot column expressions over a raw or normalised frame."""
+    cols = identifier_columns(raw)
+    for name, dtype in SNAPSHOT_FIELDS:
+        if name in ("id", "symbol", "name", "fetched_at"):
+            continue
+        cols.append(measure_column(raw, name, dtype))
+    cols.append(F.col("fetched_at").cast("timestamp").alias("fetched_at"))
+    return cols
+
+
 def normalize_quotes(raw: DataFrame) -> DataFrame:
     """Raw quote objects to the 16 snapshot columns, one row per input row.
 
@@ -79,13 +90,7 @@ def normalize_quotes(raw: DataFrame) -> DataFrame:
     (roi, last_updated, request and landing bookkeeping) are dropped.
     Normalising the output again changes nothing.
     """
-    cols = identifier_columns(raw)
-    for name, dtype in SNAPSHOT_FIELDS:
-        if name in ("id", "symbol", "name", "fetched_at"):
-            continue
-        cols.append(measure_column(raw, name, dtype))
-    cols.append(F.col("fetched_at").cast("timestamp").alias("fetched_at"))
-    return raw.select(*cols)
+    return raw.select(*normalized_columns(raw))
 
 
 def stamp_cycle(df: DataFrame, fetched_at: dt.datetime) -> DataFrame:
