@@ -20,7 +20,7 @@ _LANDED_NUMBERS = [
 ]
 
 # Typed fields and a per-line state for landing_records.
-_PARSED_LINES_CTE = (
+PARSED_LANDING_CTE = (
     "p AS (\n  SELECT file_name, line_no, landed_at, trim(line) = '[]' AS is_empty,\n"
     "         json_valid(line) AND json_type(line) = 'OBJECT' AS is_object,\n"
     "         json_extract_string(line, '$.id') AS id,\n"
@@ -49,16 +49,16 @@ _PARSED_LINES_CTE = (
     "  FROM l GROUP BY file_name)\n"
 )
 
-LANDING_FILE_VALIDATION_SQL = "WITH " + _PARSED_LINES_CTE + """
+LANDING_FILE_VALIDATION_SQL = "WITH " + PARSED_LANDING_CTE + """
 SELECT file_name, lines, verdict,
        CASE WHEN verdict = 'bad' THEN first_nonrecord END::INTEGER AS first_bad_line
 FROM f"""
 
-CONFORM_LANDING_SQL = "WITH " + _PARSED_LINES_CTE + f"""
+CONFORM_LANDING_SQL = "WITH " + PARSED_LANDING_CTE + f"""
 SELECT file_name, line_no, {_SNAPSHOT_COLUMNS}
 FROM l WHERE line_state = 'record' AND file_name IN (SELECT file_name FROM f WHERE verdict = 'ok')"""
 
-LOAD_AUDIT_SQL = "WITH " + _PARSED_LINES_CTE + """,
+LOAD_AUDIT_SQL = "WITH " + PARSED_LANDING_CTE + """,
 a AS (
   SELECT file_name, landed_at, verdict IN ('ok', 'empty') AS loaded,
          CASE WHEN verdict = 'ok' THEN records WHEN verdict = 'empty' THEN 0 END AS rows_in
@@ -72,7 +72,7 @@ SELECT x.file_name,
        x.loaded
 FROM a x"""
 
-LOAD_LANDED_SNAPSHOT_SQL = "WITH " + _PARSED_LINES_CTE + f""",
+LOAD_LANDED_SNAPSHOT_SQL = "WITH " + PARSED_LANDING_CTE + f""",
 last_file AS (
   SELECT file_name FROM f WHERE verdict IN ('ok', 'empty')
   ORDER BY landed_at DESC, file_name DESC LIMIT 1)
