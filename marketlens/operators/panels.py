@@ -7,66 +7,83 @@ same rows and need one scan, whether over one snapshot or per cycle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import round_half_even as r
 from marketlens.functions.exprs import safe_ratio, trillions_text
 from marketlens.operators.snapshot import (
-    _ath_columns,
+    ath_columns,
     day_range_pct,
     sentiment_buckets,
     top,
 )
 
 
-def panel_market_cap(s: DataFrame, n: int = 10) -> DataFrame:
+def _keys(by: Sequence[str] | None) -> list[str]:
+    return list(by or [])
+
+
+def panel_market_cap(s: DataFrame, n: int = 10, by: Sequence[str] | None = None) -> DataFrame:
     """Largest ``n`` by raw cap, in billions, without the rank."""
-    return top(s, n, F.col("market_cap").desc()).select("name", "symbol", r(F.col("market_cap") / 1e9, 2).alias("market_cap_bn"))
+    return top(s, n, F.col("market_cap").desc(), by=by).select(
+        *_keys(by), "name", "symbol", r(F.col("market_cap") / 1e9, 2).alias("market_cap_bn")
+    )
 
 
-def panel_sentiment(s: DataFrame, band: float = 5) -> DataFrame:
+def panel_sentiment(s: DataFrame, band: float = 5, by: Sequence[str] | None = None) -> DataFrame:
     """Four 24h change buckets; a change of exactly 0 counts as a mild loss."""
-    return sentiment_buckets(s, band=band, flat=False)
+    return sentiment_buckets(s, band=band, flat=False, by=by)
 
 
-def panel_gainers(s: DataFrame, n: int = 10) -> DataFrame:
+def panel_gainers(s: DataFrame, n: int = 10, by: Sequence[str] | None = None) -> DataFrame:
     """Biggest 24h gainers: ticker, name, change, price."""
-    return top(s.filter(F.col("price_change_pct_24h") > 0), n, F.col("price_change_pct_24h").desc()).select(
-        "symbol", "name", r(F.col("price_change_pct_24h"), 2).alias("change_24h_pct"), r(F.col("current_price"), 4).alias("price")
+    p24 = F.col("price_change_pct_24h")
+    return top(s.filter(p24 > 0), n, p24.desc(), by=by).select(
+        *_keys(by), "symbol", "name", r(p24, 2).alias("change_24h_pct"),
+        r(F.col("current_price"), 4).alias("price"),
     )
 
 
-def panel_losers(s: DataFrame, n: int = 10) -> DataFrame:
+def panel_losers(s: DataFrame, n: int = 10, by: Sequence[str] | None = None) -> DataFrame:
     """Biggest 24h losers: ticker, name, change, price."""
-    return top(s.filter(F.col("price_change_pct_24h") < 0), n, F.col("price_change_pct_24h").asc()).select(
-        "symbol", "name", r(F.col("price_change_pct_24h"), 2).alias("change_24h_pct"), r(F.col("current_price"), 4).alias("price")
+    p24 = F.col("price_change_pct_24h")
+    return top(s.filter(p24 < 0), n, p24.asc(), by=by).select(
+        *_keys(by), "symbol", "name", r(p24, 2).alias("change_24h_pct"),
+        r(F.col("current_price"), 4).alias("price"),
     )
 
 
-def panel_volume(s: DataFrame, n: int = 15) -> DataFrame:
+def panel_volume(s: DataFrame, n: int = 15, by: Sequence[str] | None = None) -> DataFrame:
     """Highest raw volume among rows with a cap, with cap and turnover."""
-    return top(s.filter(F.col("market_cap") > 0), n, F.col("total_volume").desc()).select(
-        "symbol", "name", r(F.col("total_volume") / 1e6, 1).alias("volume_mn"),
-        r(F.col("market_cap") / 1e9, 2).alias("market_cap_bn"),
-        r(F.col("total_volume") / F.col("market_cap") * 100.0, 2).alias("turnover_pct"),
+    cap, vol = F.col("market_cap"), F.col("total_volume")
+    return top(s.filter(cap > 0), n, vol.desc(), by=by).select(
+        *_keys(by), "symbol", "name", r(vol / 1e6, 1).alias("volume_mn"),
+        r(cap / 1e9, 2).alias("market_cap_bn"),
+        r(vol / cap * 100.0, 2).alias("turnover_pct"),
     )
 
 
-def panel_volatility(s: DataFrame, n: int = 15, max_rank: int = 50) -> DataFrame:
+def panel_volatility(
+    s: DataFrame, n: int = 15, max_rank: int = 50, by: Sequence[str] | None = None
+) -> DataFrame:
     """Widest rounded 24h range among ranks ``<= max_rank`` (filtered first)."""
-    kept = s.filter((F.col("low_24h") > 0) & (F.col("market_cap_rank") <= max_rank)).withColumn("range_pct", day_range_pct(2))
-    return top(kept, n, F.desc("range_pct")).select(
-        "symbol", "name", "range_pct", r(F.col("high_24h"), 4).alias("high"), r(F.col("low_24h"), 4).alias("low")
+    kept = s.filter((F.col("low_24h") > 0) & (F.col("market_cap_rank") <= max_rank))
+    kept = kept.withColumn("range_pct", day_range_pct(2))
+    return top(kept, n, F.desc("range_pct"), by=by).select(
+        *_keys(by), "symbol", "name", "range_pct", r(F.col("high_24h"), 4).alias("high"),
+        r(F.col("low_24h"), 4).alias("low"),
     )
 
 
-def panel_ath(s: DataFrame, max_rank: int = 20) -> DataFrame:
+def panel_ath(s: DataFrame, max_rank: int = 20, by: Sequence[str] | None = None) -> DataFrame:
     """Every row ranked ``<= max_rank`` (a filter, not a limit), by rank."""
     return (
         s.filter(F.col("market_cap_rank") <= max_rank)
-        .orderBy(F.col("market_cap_rank").asc(), F.asc("id"))
-        .select(*_ath_columns())
+        .orderBy(*_keys(by), F.col("market_cap_rank").asc(), F.asc("id"))
+        .select(*_keys(by), *ath_columns())
     )
 
 
@@ -95,34 +112,40 @@ def dashboard_cards(rows: DataFrame, by: list[str] | None = None, symbol: str =
     return rows.agg(*aggs)
 
 
-def card_assets(s: DataFrame) -> DataFrame:
+def _agg(s: DataFrame, by: Sequence[str] | None, *aggs) -> DataFrame:
+    return s.groupBy(*by).agg(*aggs) if by else s.agg(*aggs)
+
+
+def card_assets(s: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """Rows in the snapshot."""
-    return s.agg(F.count("*").alias("total_assets"))
+    return _agg(s, by, F.count("*").alias("total_assets"))
 
 
-def card_market_cap(s: DataFrame) -> DataFrame:
+def card_market_cap(s: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """Total cap as text, e.g. ``$2.5T``; ``$0T`` for an empty snapshot."""
-    return s.agg(trillions_text(F.coalesce(F.sum(F.col("market_cap")), F.lit(0.0))).alias("total_market_cap"))
+    total = F.coalesce(F.sum(F.col("market_cap")), F.lit(0.0))
+    return _agg(s, by, trillions_text(total).alias("total_market_cap"))
 
 
-def card_advancers(s: DataFrame) -> DataFrame:
+def card_advancers(s: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """Rows whose 24h change is positive."""
-    return s.agg(F.count_if(F.col("price_change_pct_24h") > 0).alias("advancers"))
+    return _agg(s, by, F.count_if(F.col("price_change_pct_24h") > 0).alias("advancers"))
 
 
-def card_decliners(s: DataFrame) -> DataFrame:
+def card_decliners(s: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """Rows whose 24h change is negative."""
-    return s.agg(F.count_if(F.col("price_change_pct_24h") < 0).alias("decliners"))
+    return _agg(s, by, F.count_if(F.col("price_change_pct_24h") < 0).alias("decliners"))
 
 
-def card_dominance(s: DataFrame, symbol: str = "BTC") -> DataFrame:
+def card_dominance(s: DataFrame, symbol: str = "BTC", by: Sequence[str] | None = None) -> DataFrame:
     """Largest cap with that ticker over the total cap, at 1 place."""
-    largest = F.coalesce(F.max(F.when(F.col("symbol") == symbol, F.col("market_cap"))), F.lit(0.0))
-    return s.agg(r(safe_ratio(largest, F.sum(F.col("market_cap"))) * 100.0, 1).alias("dominance_pct"))
+    cap = F.col("market_cap")
+    largest = F.coalesce(F.max(F.when(F.col("symbol") == symbol, cap)), F.lit(0.0))
+    return _agg(s, by, r(safe_ratio(largest, F.sum(cap)) * 100.0, 1).alias("dominance_pct"))
 
 
-# Chart and card builders of one refresh, by dataset name.
-PANELS = {
+# Chart builders of one refresh, by dataset name (cards come from one aggregate).
+CHARTS = {
     "panel_market_cap": panel_market_cap,
     "panel_sentiment": panel_sentiment,
     "panel_gainers": panel_gainers,
@@ -130,9 +153,6 @@ PANELS = {
     "panel_volume": panel_volume,
     "panel_volatility": panel_volatility,
     "panel_ath": panel_ath,
-    "card_assets": card_assets,
-    "card_market_cap": card_market_cap,
-    "card_advancers": card_advancers,
-    "card_decliners": card_decliners,
-    "card_dominance": card_dominance,
 }
+
+CARDS = ["card_assets", "card_market_cap", "card_advancers", "card_decliners", "card_dominance"]

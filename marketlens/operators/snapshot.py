@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import (
@@ -37,9 +37,16 @@ def latest_snapshot(history: DataFrame, as_of=None) -> DataFrame:
     return h.filter(F.col("fetched_at") == newest)
 
 
-def top(df: DataFrame, n: int, *order: Column) -> DataFrame:
-    """First ``n`` rows by ``order``, ties broken by ``id`` ascending."""
-    return df.orderBy(*order, F.asc("id")).limit(n)
+def top(df: DataFrame, n: int, *order: Column, by: Sequence[str] | None = None) -> DataFrame:
+    """First ``n`` rows by ``order``, ties broken by ``id`` ascending.
+
+    With ``by``, the first ``n`` of every group; Spark plans that as a
+    partial ``WindowGroupLimit`` before the shuffle.
+    """
+    if not by:
+        return df.orderBy(*order, F.asc("id")).limit(n)
+    w = Window.partitionBy(*by).orderBy(*order, F.asc("id"))
+    return df.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= n).drop("_pos")
 
 
 def by_rank(s: DataFrame, n: int) -> DataFrame:
@@ -176,12 +183,15 @@ def gainers_brief(s: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def sentiment_buckets(s: DataFrame, band: float = 5, flat: bool = True) -> DataFrame:
+def sentiment_buckets(
+    s: DataFrame, band: float = 5, flat: bool = True, by: Sequence[str] | None = None
+) -> DataFrame:
     """Rows per 24h change bucket, largest bucket first; empty buckets absent."""
+    keys = list(by or [])
     return (
-        s.groupBy(sentiment_bucket(F.col("price_change_pct_24h"), band, flat).alias("bucket"))
+        s.groupBy(*keys, sentiment_bucket(F.col("price_change_pct_24h"), band, flat).alias("bucket"))
         .agg(F.count("*").alias("assets"))
-        .orderBy(F.desc("assets"), F.asc("bucket"))
+        .orderBy(*keys, F.desc("assets"), F.asc("bucket"))
     )
 
 
@@ -231,7 +241,7 @@ def least_volatile(s: DataFrame, n: int = 10) -> DataFrame:
     ).select("symbol", "name", r(F.col("current_price"), 4).alias("price"), "range_pct")
 
 
-def _ath_columns() -> list[Column]:
+def ath_columns() -> list[Column]:
     return [
         F.col("symbol"), F.col("name"), r(F.col("current_price"), 4).alias("price"),
         r(F.col("ath"), 4).alias("ath"), r(F.col("ath_change_pct"), 2).alias("ath_gap_pct"),
@@ -240,18 +250,18 @@ def _ath_columns() -> list[Column]:
 
 def ath_distance(s: DataFrame, n: int = 15) -> DataFrame:
     """Distance from the all-time high for the first ``n`` by rank."""
-    return by_rank(s, n).select(F.col("market_cap_rank").alias("rank"), *_ath_columns())
+    return by_rank(s, n).select(F.col("market_cap_rank").alias("rank"), *ath_columns())
 
 
 def nearest_ath(s: DataFrame, n: int = 10) -> DataFrame:
     """Closest to their all-time high (ath > 0)."""
-    return top(s.filter(F.col("ath") > 0), n, F.col("ath_change_pct").desc()).select(*_ath_columns())
+    return top(s.filter(F.col("ath") > 0), n, F.col("ath_change_pct").desc()).select(*ath_columns())
 
 
 def farthest_from_ath(s: DataFrame, n: int = 10, max_rank: int = 100) -> DataFrame:
     """Furthest below their all-time high among ranks ``<= max_rank``."""
     kept = s.filter((F.col("ath") > 0) & (F.col("market_cap_rank") <= max_rank))
-    return top(kept, n, F.col("ath_change_pct").asc()).select(*_ath_columns())
+    return top(kept, n, F.col("ath_change_pct").asc()).select(*ath_columns())
 
 
 def above_average_cap(s: DataFrame) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import audits
 from marketlens.operators.merge import CURRENT_TABLE_COLUMNS, merge_latest
-from marketlens.operators.normalize import normalize_quotes, top_universe
+from marketlens.operators.normalize import normalize_quotes, normalized_columns, top_universe
 from marketlens.operators.sequence import carry_forward
 from marketlens.schema import SNAPSHOT_COLUMNS
 from marketlens.session import run_dir, use_utc
 from marketlens.sinks import storage
 from marketlens.sinks.tables import (
+    landing_folder_name,
     read_history,
     read_snapshot,
     replace_snapshot,
@@ -232,13 +233,14 @@ def land_cycles(requests: DataFrame, quotes: DataFrame, landing_root: str) -> Da
     """Land every complete cycle as JSON (one folder per cycle) and record
     the failed cycles, with status and body, in ``_failures``.
 
-    Returns the landed cycles (cycle_at and fetched_at).
+    Returns the landed cycles (cycle_at).
     """
     ok = landable_requests(requests)
     rows = quotes.join(ok.select("request_id", "cycle_at"), "request_id")
-    write_landing(normalize_quotes(rows), landing_root)
+    landed = rows.select(*normalized_columns(rows), "cycle_at")
+    write_landing(landed, landing_root, cycle_col="cycle_at")
     cycle_failures(requests).write.mode("overwrite").json(f"{landing_root}/_failures")
-    return rows.select("cycle_at", "fetched_at").distinct()
+    return ok.select("cycle_at").distinct()
 
 
 def land_market_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,14 +252,17 @@ def land_market_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "market_quotes"),
         root,
     )
-    return read_landed_records(spark, root)
+    return read_landed_records(spark, root).select(*SNAPSHOT_COLUMNS)
 
 
-def read_landed_records(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Typed records of every landed file under ``landing_root``."""
-    lines = read_landing_files(spark, f"{landing_root}/cycle=*/*.json")
+def read_landed_records(spark: SparkSession, landing_root: str, folders: str = "*") -> DataFrame:
+    """Typed records of the landed files under ``landing_root``, with the
+    cycle folder (``cycle``) each came from."""
+    lines = read_landing_files(spark, f"{landing_root}/cycle={folders}/*.json")
     parsed = parse_landed_lines(lines)
-    return parsed.filter(F.col("line_state") == "record").select(*SNAPSHOT_COLUMNS)
+    return parsed.filter(F.col("line_state") == "record").select(
+        *SNAPSHOT_COLUMNS, F.regexp_extract("file_name", r"cycle=([^/]+)/", 1).alias("cycle")
+    )
 
 
 def fetch_and_load_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,18 +281,31 @@ def fetch_and_load_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = land_cycles(requests, quotes, landing)
 
     records = read_landed_records(spark, landing)
-    per_cycle = records.groupBy("fetched_at").agg(F.count("*").alias("rows_in"))
-    cycles = landed.join(per_cycle, "fetched_at", "left").groupBy("cycle_at").agg(
-        F.coalesce(F.sum("rows_in"), F.lit(0)).cast("long").alias("rows_in")
-    ).withColumn("_day", F.to_date("cycle_at"))
+    per_cycle = records.groupBy("cycle").agg(F.count("*").alias("rows_in"))
+    cycles = (
+        landed.withColumn("cycle", landing_folder_name(F.col("cycle_at")))
+        .join(per_cycle, "cycle", "left")
+        .select("cycle_at", F.coalesce("rows_in", F.lit(0)).cast("long").alias("rows_in"))
+        .withColumn("_day", F.to_date("cycle_at"))
+    )
     audit = carry_forward(cycles, "rows_in", "_before", ["cycle_at"], "_day", inclusive=False)
     audit.select(
         "cycle_at", F.coalesce("_before", F.lit(0)).cast("long").alias("rows_before"),
         "rows_in", F.col("rows_in").alias("rows_after"),
     ).write.mode("overwrite").parquet(f"{base}/load_audit")
 
-    newest = landed.select(F.max("cycle_at")).scalar()
-    newest_stamps = landed.filter(F.col("cycle_at") == newest).select("fetched_at")
-    replace_snapshot(records.join(newest_stamps, "fetched_at", "left_semi"), table)
+    newest = landed.select(landing_folder_name(F.max("cycle_at"))).scalar()
+    replace_snapshot(records.filter(F.col("cycle") == newest), table)
     storage.remove_own(spark, landing)
     return read_snapshot(spark, table)
+
+
+def refresh_dashboard_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the twelve dashboard datasets for every cycle of the history and
+    return how many rows each dataset holds per cycle."""
+    from marketlens.sinks.dashboard import refresh_panels, stored_panel_rows
+
+    use_utc(spark)
+    root = run_dir(spark, "dashboard")
+    refresh_panels(normalize_quotes(read_table(spark, data_dir, "market_quotes")), root)
+    return stored_panel_rows(spark, root)

@@ -108,16 +108,18 @@ def landing_folder_name(fetched_at_col) -> F.Column:
     return F.date_format(fetched_at_col, "yyyy-MM-dd'T'HH-mm-ss")
 
 
-def write_landing(df: DataFrame, root: str) -> None:
+def write_landing(df: DataFrame, root: str, cycle_col: str = "fetched_at") -> None:
     """Land normalised records as JSON Lines, one folder per cycle.
 
-    ``fetched_at`` is written as UTC text ``yyyy-MM-dd HH:mm:ss``. Each cycle's
-    folder is replaced if it exists; other cycles are untouched.
+    The folder is named after ``cycle_col`` (the scheduled cycle time when
+    known, else the stamp). ``fetched_at`` is written as UTC text
+    ``yyyy-MM-dd HH:mm:ss``. Each cycle's folder is replaced if it exists;
+    other cycles are untouched.
     """
     out = df.select(
         *[c for c in SNAPSHOT_COLUMNS if c != "fetched_at"],
         F.date_format("fetched_at", LANDING_TIME_FORMAT).alias("fetched_at"),
-        landing_folder_name(F.col("fetched_at")).alias("cycle"),
+        landing_folder_name(F.col(cycle_col)).alias("cycle"),
     )
     (
         out.write.mode("overwrite")
