@@ -19,12 +19,17 @@ UNKNOWN = "unknown"
 
 
 def _source(df: DataFrame, column: str) -> Column:
-    """The raw key for ``column`` if present, else the snapshot name.
+    """The raw key for ``column`` if present, else the snapshot name, else
+    NULL (a key missing from every object is absent, like a null).
 
     Accepting both names makes normalising a normalised frame a no-op.
     """
     raw = RAW_KEY_FOR.get(column, column)
-    return F.col(raw) if raw in df.columns else F.col(column)
+    if raw in df.columns:
+        return F.col(raw)
+    if column in df.columns:
+        return F.col(column)
+    return F.lit(None)
 
 
 def select_quote_fields(raw: DataFrame) -> DataFrame:
