@@ -21,8 +21,10 @@ _LANDED_NUMBERS = [
 
 # Typed fields and a per-line state for landing_records.
 PARSED_LANDING_CTE = (
-    "p AS (\n  SELECT file_name, line_no, landed_at, trim(line) = '[]' AS is_empty,\n"
-    "         json_valid(line) AND json_type(line) = 'OBJECT' AS is_object,\n"
+    "v AS (\n  SELECT file_name, line_no, landed_at, trim(line) = '[]' AS is_empty,\n"
+    "         CASE WHEN json_valid(line) THEN line END AS line\n  FROM landing_records),\n"
+    "p AS (\n  SELECT file_name, line_no, landed_at, is_empty,\n"
+    "         coalesce(json_type(line) = 'OBJECT', false) AS is_object,\n"
     "         json_extract_string(line, '$.id') AS id,\n"
     "         json_extract_string(line, '$.symbol') AS symbol,\n"
     "         json_extract_string(line, '$.name') AS name,\n"
@@ -34,7 +36,7 @@ PARSED_LANDING_CTE = (
     " AS BIGINT) AS market_cap_rank,\n"
     "         try_strptime(json_extract_string(line, '$.fetched_at'), '%Y-%m-%d %H:%M:%S')"
     "::TIMESTAMP AS fetched_at\n"
-    "  FROM landing_records),\n"
+    "  FROM v),\n"
     "l AS (\n  SELECT *, CASE WHEN is_empty THEN 'empty'\n"
     "    WHEN coalesce(is_object, false) AND id IS NOT NULL AND symbol IS NOT NULL AND name IS NOT NULL"
     + "".join(f" AND {c} IS NOT NULL" for c in _LANDED_NUMBERS)
