@@ -309,3 +309,25 @@ def refresh_dashboard_panels_job(spark: SparkSession, data_dir: str) -> DataFram
     root = run_dir(spark, "dashboard")
     refresh_panels(normalize_quotes(read_table(spark, data_dir, "market_quotes")), root)
     return stored_panel_rows(spark, root)
+
+
+def fetch_cycle(
+    spark: SparkSession,
+    url: str,
+    landing_root: str,
+    fetched_at,
+    pages: int = 1,
+    per_page: int = 250,
+    transport=None,
+) -> None:
+    """Fetch one cycle from the market API and land it.
+
+    Every row gets the same stamp ``fetched_at`` (whole UTC second). The read
+    fails as a whole if any page fails, so nothing of a failed cycle lands.
+    """
+    from marketlens.operators.normalize import stamp_cycle
+    from marketlens.sources.market_api import http_transport, read_market_pages
+
+    use_utc(spark)
+    raw = read_market_pages(spark, url, pages, per_page, transport=transport or http_transport)
+    write_landing(normalize_quotes(stamp_cycle(raw, fetched_at)), landing_root)
