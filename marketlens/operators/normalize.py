@@ -118,3 +118,38 @@ def top_universe(history: DataFrame, n: int = 250) -> DataFrame:
         .filter(F.col("_pos") <= n)
         .drop("_pos")
     )
+
+
+def conform(df: DataFrame) -> DataFrame:
+    """Cast a record frame to the 16 snapshot columns in table order.
+
+    Numbers may arrive as text (``"2.5"``), a fractional rank is truncated,
+    and ``fetched_at`` may be text ``yyyy-MM-dd HH:mm:ss`` (UTC). A value
+    that does not cast fails the whole batch instead of turning into NULL.
+    """
+    cols = []
+    for name, dtype in SNAPSHOT_FIELDS:
+        src = _source(df, name)
+        if isinstance(dtype, T.StringType):
+            value = src.cast("string")
+        elif isinstance(dtype, T.LongType):
+            value = src.try_cast("double").try_cast("long")
+        elif isinstance(dtype, T.TimestampType):
+            text = src.cast("string")
+            value = F.coalesce(
+                src.try_cast("timestamp") if _is_timestamp(df, name) else F.lit(None).cast("timestamp"),
+                F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX")),
+            )
+        else:
+            value = src.try_cast("double")
+        checked = F.when(
+            src.isNotNull() & value.isNull(),
+            F.raise_error(F.concat(F.lit(f"{name} does not cast: "), src.cast("string"))),
+        ).otherwise(value)
+        cols.append(checked.cast(dtype).alias(name))
+    return df.select(*cols)
+
+
+def _is_timestamp(df: DataFrame, name: str) -> bool:
+    field = next((f for f in df.schema.fields if f.name == name), None)
+    return field is not None and isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType))

@@ -197,13 +197,11 @@ def append_history(history_root: str, incoming: DataFrame) -> None:
 
 def append_history_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed the history with ``snapshot_history``, append every cycle of
-    ``market_quotes`` (twice, to show that a reload replaces), and return it."""
+    ``market_quotes`` (a cycle already present is replaced), and return it."""
     use_utc(spark)
     root = run_dir(spark, "history")
     write_history(read_table(spark, data_dir, "snapshot_history"), root)
-    quotes = read_table(spark, data_dir, "market_quotes")
-    append_history(root, quotes)
-    append_history(root, quotes)
+    append_history(root, read_table(spark, data_dir, "market_quotes"))
     return read_history(spark, root)
 
 

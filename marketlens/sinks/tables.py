@@ -85,10 +85,20 @@ def with_cycle_partitions(df: DataFrame) -> DataFrame:
     )
 
 
+def rebalanced(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a partitioned write over tasks by its partition keys.
+
+    The ``rebalance`` hint lets adaptive execution split a partition key that
+    holds a large share of the rows over several tasks and merge small ones,
+    so a hot cycle neither lands in one task nor leaves many tiny files.
+    """
+    return df.hint("rebalance", *keys)
+
+
 def write_history(df: DataFrame, root: str) -> None:
     """Write cycles into the history, replacing only the cycles present."""
     (
-        with_cycle_partitions(df.select(*SNAPSHOT_COLUMNS))
+        rebalanced(with_cycle_partitions(df.select(*SNAPSHOT_COLUMNS)), "snapshot_date", "cycle")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date", "cycle")
@@ -122,9 +132,19 @@ def write_landing(df: DataFrame, root: str, cycle_col: str = "fetched_at") -> No
         landing_folder_name(F.col(cycle_col)).alias("cycle"),
     )
     (
-        out.write.mode("overwrite")
+        rebalanced(out, "cycle")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
         .partitionBy("cycle")
         .json(root)
     )
+
+
+def load_audit(before: DataFrame, incoming: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: ``rows_before``, ``rows_in`` and ``rows_after`` of a load."""
+    return (
+        before.agg(F.count("*").alias("rows_before"))
+        .crossJoin(incoming.agg(F.count("*").alias("rows_in")))
+        .crossJoin(after.agg(F.count("*").alias("rows_after")))
+    )

@@ -84,3 +84,68 @@ def test_replacing_loader_audit_and_final_table(spark):
     }
     # The older cycle in d.json was loaded last among the good files, so it wins.
     assert [r["id"] for r in last_loaded_records(lines).collect()] == ["asset-7"]
+
+
+def test_read_landing_array_and_lines_fail_fast(spark, scratch):
+    import os
+
+    import pytest
+
+    from marketlens.sources.landing import LandingError, read_landing
+
+    good = "[\n" + ",\n".join("  " + record(i) for i in (1, 2)) + "\n]\n"
+    os.makedirs(f"{scratch}/arr", exist_ok=True)
+    with open(f"{scratch}/arr/crypto.json", "w") as fh:
+        fh.write(good)
+    assert sorted(r["id"] for r in read_landing(spark, f"{scratch}/arr/crypto.json", array=True).collect()) == [
+        "asset-1", "asset-2"
+    ]
+    with open(f"{scratch}/arr/empty.json", "w") as fh:
+        fh.write("[]\n")
+    assert read_landing(spark, f"{scratch}/arr/empty.json", array=True).count() == 0
+    with open(f"{scratch}/arr/bad.json", "w") as fh:
+        fh.write("[" + record(1) + ", " + record(2, current_price="abc") + "]")
+    with pytest.raises(LandingError):
+        read_landing(spark, f"{scratch}/arr/bad.json", array=True)
+    with pytest.raises(LandingError):
+        read_landing(spark, f"{scratch}/arr/missing.json", array=True)
+    os.makedirs(f"{scratch}/lines", exist_ok=True)
+    with open(f"{scratch}/lines/part.json", "w") as fh:
+        fh.write(record(3) + "\n" + record(4) + "\n")
+    assert read_landing(spark, f"{scratch}/lines/*.json").count() == 2
+
+
+def test_conform_casts_or_fails(spark):
+    import pytest
+
+    from marketlens.operators.normalize import conform
+    from marketlens.sinks.tables import load_audit
+
+    df = spark.createDataFrame(
+        [("a", "A", "x", "2.5", "3.0", "2026-03-05 00:00:05")],
+        "id string, symbol string, name string, current_price string, market_cap_rank string, fetched_at string",
+    )
+    row = conform(df).first()
+    assert row["current_price"] == 2.5 and row["market_cap_rank"] == 3
+    assert row["fetched_at"] == dt.datetime(2026, 3, 5, 0, 0, 5)
+    broken = df.withColumn("current_price", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("abc"))
+    with pytest.raises(Exception, match="does not cast"):
+        conform(broken).collect()
+    audit = load_audit(df, df.limit(0), df).first()
+    assert tuple(audit) == (1, 0, 1)
+
+
+def test_read_landing_files_numbers_lines(spark, scratch):
+    import os
+
+    from marketlens.sources.landing import read_landing_files
+
+    os.makedirs(f"{scratch}/cycle=a", exist_ok=True)
+    with open(f"{scratch}/cycle=a/part-1.json", "w") as fh:
+        fh.write("\n".join([record(1), record(2, current_price=""), record(3)]) + "\n")
+    lines = read_landing_files(spark, f"{scratch}/cycle=*/*.json")
+    assert sorted((r["line_no"], r["line"][:10]) for r in lines.collect()) == [
+        (1, record(1)[:10]), (2, record(2)[:10]), (3, record(3)[:10])
+    ]
+    verdict = validate_landing(lines).first()
+    assert (verdict["lines"], verdict["verdict"], verdict["first_bad_line"]) == (3, "bad", 2)
