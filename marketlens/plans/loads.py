@@ -256,7 +256,7 @@ def land_market_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_landed_records(spark: SparkSession, landing_root: str, folders: str = "*") -> DataFrame:
     """Typed records of the landed files under ``landing_root``, with the
     cycle folder (``cycle``) each came from."""
-    lines = read_landing_files(spark, f"{landing_root}/cycle={folders}/*.json")
+    lines = read_landing_files(spark, f"{landing_root}/cycle={folders}/*.json", numbered=False)
     parsed = parse_landed_lines(lines)
     return parsed.filter(F.col("line_state") == "record").select(
         *SNAPSHOT_COLUMNS, F.regexp_extract("file_name", r"cycle=([^/]+)/", 1).alias("cycle")

@@ -38,7 +38,8 @@ def landing_case(root: str) -> None:
     write_file(f"{root}/c1", "p1.json", [record(1, a), record(2, a)], 1)
     write_file(f"{root}/c2", "p1.json", [record(1, b), record(2, b), record(3, b)], 11)
     write_file(f"{root}/c3", "p1.json", ["[]"], 12)
-    write_file(f"{root}/c4", "p1.json", [record(4, b), record(5, b, current_price="abc")], 13)
+    solo = "2026-03-05 00:05:05"
+    write_file(f"{root}/c4", "p1.json", [record(4, solo), record(5, solo, current_price="abc")], 13)
     write_file(f"{root}/c2b", "p2.json", [record(1, b), record(2, b), record(3, b)], 14)
     write_file(f"{root}/c0", "p1.json", [record(9, old)], 15)
 
