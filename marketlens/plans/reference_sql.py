@@ -284,3 +284,32 @@ DASHBOARD_CARDS_HISTORY_SQL = HISTORY_PREFIX + "SELECT fetched_at, count(*) AS t
 FROM q GROUP BY fetched_at ORDER BY fetched_at"""
 
 NORMALIZE_QUOTES_SQL = HISTORY_PREFIX + "SELECT * FROM q"
+
+RANK_MOVERS_SQL = HISTORY_PREFIX + """,
+stamps AS (SELECT DISTINCT fetched_at FROM q),
+last2 AS (SELECT fetched_at, row_number() OVER (ORDER BY fetched_at DESC) AS k FROM stamps),
+best AS (
+  SELECT q.fetched_at, q.id, arg_min(struct_pack(r := market_cap_rank, s := symbol, n := name),
+         struct_pack(r := market_cap_rank, s := symbol, n := name)) AS b
+  FROM q WHERE market_cap_rank > 0 GROUP BY q.fetched_at, q.id),
+now AS (SELECT id, b.r AS rank_now, b.s AS symbol, b.n AS name FROM best
+        WHERE fetched_at = (SELECT fetched_at FROM last2 WHERE k = 1)),
+prev AS (SELECT id, b.r AS rank_before FROM best
+         WHERE fetched_at = (SELECT fetched_at FROM last2 WHERE k = 2))
+SELECT symbol, name, rank_before, rank_now, rank_before - rank_now AS change
+FROM now JOIN prev USING (id) WHERE rank_before <> rank_now
+ORDER BY abs(rank_before - rank_now) DESC, id LIMIT 10"""
+
+UNIVERSE_CHURN_SQL = HISTORY_PREFIX + """,
+m AS (
+  SELECT DISTINCT fetched_at, id FROM q
+  QUALIFY row_number() OVER (PARTITION BY fetched_at ORDER BY market_cap DESC, id) <= 250),
+c AS (SELECT fetched_at, lag(fetched_at) OVER (ORDER BY fetched_at) AS prev_at
+      FROM (SELECT DISTINCT fetched_at FROM q))
+SELECT c.fetched_at,
+       (SELECT count(*) FROM m WHERE m.fetched_at = c.fetched_at) AS assets,
+       CASE WHEN c.prev_at IS NULL THEN 0 ELSE (SELECT count(*) FROM m WHERE m.fetched_at = c.fetched_at
+            AND m.id NOT IN (SELECT id FROM m p WHERE p.fetched_at = c.prev_at)) END AS entered,
+       CASE WHEN c.prev_at IS NULL THEN 0 ELSE (SELECT count(*) FROM m p WHERE p.fetched_at = c.prev_at
+            AND p.id NOT IN (SELECT id FROM m x WHERE x.fetched_at = c.fetched_at)) END AS "left"
+FROM c ORDER BY c.fetched_at"""

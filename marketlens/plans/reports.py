@@ -224,3 +224,17 @@ def change_quantiles_by_cycle_report(spark: SparkSession, data_dir: str) -> Data
 
 def approx_asset_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.approx_asset_count(read_table(spark, data_dir, "market_quotes"))
+
+
+# Movement between cycles.
+
+def rank_movers_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.operators.movement import rank_movers
+
+    return rank_movers(quote_history(spark, data_dir))
+
+
+def universe_churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.operators.movement import universe_churn
+
+    return universe_churn(quote_history(spark, data_dir))

@@ -61,6 +61,8 @@ CASES = [
     (reports.dominance_history_report, sql.DOMINANCE_HISTORY_SQL),
     (reports.gainers_by_cycle_report, sql.GAINERS_BY_CYCLE_SQL),
     (reports.dashboard_cards_history_report, sql.DASHBOARD_CARDS_HISTORY_SQL),
+    (reports.rank_movers_report, sql.RANK_MOVERS_SQL),
+    (reports.universe_churn_report, sql.UNIVERSE_CHURN_SQL),
     (loads.normalize_quotes_report, sql.NORMALIZE_QUOTES_SQL),
     (loads.top_universe_report, loads_sql.TOP_UNIVERSE_SQL),
     (loads.upsert_latest_quotes_job, loads_sql.UPSERT_LATEST_QUOTES_SQL),
