@@ -51,9 +51,22 @@ def identifier_columns(df: DataFrame) -> list[Column]:
     ]
 
 
+def _is_text(df: DataFrame, column: str) -> bool:
+    raw = RAW_KEY_FOR.get(column, column)
+    name = raw if raw in df.columns else column
+    field = next((f for f in df.schema.fields if f.name == name), None)
+    return field is not None and isinstance(field.dataType, T.StringType)
+
+
 def measure_column(df: DataFrame, column: str, dtype: T.DataType) -> Column:
-    """A missing measure or rank becomes zero."""
+    """A missing measure or rank becomes zero.
+
+    For text input an empty string also counts as missing; other text must
+    be numeric, or the cast fails the batch.
+    """
     src = _source(df, column)
+    if _is_text(df, column):
+        src = F.nullif(src, F.lit(""))
     if isinstance(dtype, T.LongType):
         value = src.cast("double").cast("long")
         return F.coalesce(value, F.lit(0).cast("long")).alias(column)

@@ -41,3 +41,16 @@ def test_top_universe_keeps_n_per_cycle(spark):
     per_cycle = kept.groupBy("fetched_at").count()
     assert per_cycle.agg(F.max("count")).first()[0] == 10
     assert per_cycle.count() == h.select("fetched_at").distinct().count()
+
+
+def test_text_measures_treat_empty_as_missing(spark):
+    import pytest
+
+    rows = spark.createDataFrame(
+        [("a", "", "3"), ("b", "2.5", "")], "id string, current_price string, market_cap_rank string"
+    ).withColumn("fetched_at", F.current_timestamp())
+    got = {r["id"]: (r["current_price"], r["market_cap_rank"]) for r in normalize_quotes(rows).collect()}
+    assert got == {"a": (0.0, 3), "b": (2.5, 0)}
+    junk = rows.withColumn("current_price", F.lit("abc"))
+    with pytest.raises(Exception):
+        normalize_quotes(junk).collect()
