@@ -80,12 +80,16 @@ def clean_identifiers(df: DataFrame) -> DataFrame:
 
 
 def default_measures(df: DataFrame) -> DataFrame:
-    """Replace missing measures and ranks by zero, keeping other columns."""
-    measures = {n: t for n, t in SNAPSHOT_FIELDS if n not in ("id", "symbol", "name", "fetched_at")}
-    present = {n for n in measures if RAW_KEY_FOR.get(n, n) in df.columns or n in df.columns}
-    raw_names = {RAW_KEY_FOR.get(n, n) for n in present} | present
-    rest = [F.col(c) for c in df.columns if c not in raw_names]
-    return df.select(*rest, *[measure_column(df, n, measures[n]) for n in sorted(present)])
+    """Replace missing measures and ranks by zero, keeping other columns.
+
+    Measures may carry their raw or their snapshot names; the output uses
+    the snapshot names.
+    """
+    measures = [(n, t) for n, t in SNAPSHOT_FIELDS if n not in ("id", "symbol", "name", "fetched_at")]
+    present = [(n, t) for n, t in measures if RAW_KEY_FOR.get(n, n) in df.columns or n in df.columns]
+    replaced = {RAW_KEY_FOR.get(n, n) for n, _ in present} | {n for n, _ in present}
+    rest = [F.col(c) for c in df.columns if c not in replaced]
+    return df.select(*rest, *[measure_column(df, n, t) for n, t in present])
 
 
 def normalized_columns(raw: DataFrame) -> list[Column]:

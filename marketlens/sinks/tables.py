@@ -113,6 +113,24 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root).select(*SNAPSHOT_COLUMNS)
 
 
+def read_latest_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """The newest cycle of the history, found from its partition folders.
+
+    Only the folder names are listed (the newest day, then its newest
+    cycle), so finding the newest cycle costs no scan of the history.
+    """
+    days = sorted(n for n in storage.list_names(spark, root) if n.startswith("snapshot_date="))
+    for day in reversed(days):
+        cycles = sorted(n for n in storage.list_names(spark, f"{root}/{day}") if n.startswith("cycle="))
+        if cycles:
+            return (
+                spark.read.option("basePath", root)
+                .parquet(f"{root}/{day}/{cycles[-1]}")
+                .select(*SNAPSHOT_COLUMNS)
+            )
+    return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+
+
 def landing_folder_name(fetched_at_col) -> F.Column:
     """Folder of one landed cycle, ``<stamp>`` as yyyy-MM-ddTHH-mm-ss (UTC)."""
     return F.date_format(fetched_at_col, "yyyy-MM-dd'T'HH-mm-ss")

@@ -37,3 +37,17 @@ def test_history_replaces_reloaded_cycles_only(spark, scratch):
     write_history(rows(spark, c2, [5, 6, 7]), root)
     got = read_history(spark, root).groupBy("fetched_at").count().orderBy("fetched_at").collect()
     assert [(r[0], r[1]) for r in got] == [(c1, 2), (c2, 3)]
+
+
+def test_latest_cycle_from_partition_folders(spark, scratch):
+    from marketlens.sinks.tables import read_latest_cycle
+
+    root = f"{scratch}/history"
+    assert read_latest_cycle(spark, root).count() == 0
+    c1 = dt.datetime(2026, 1, 1, 23, 50)
+    c2 = dt.datetime(2026, 1, 2, 0, 0)
+    c3 = dt.datetime(2026, 1, 2, 9, 10)
+    write_history(rows(spark, c1, [1]).unionByName(rows(spark, c3, [1, 2])).unionByName(rows(spark, c2, [3])), root)
+    got = read_latest_cycle(spark, root)
+    assert sorted(r["id"] for r in got.collect()) == ["a1", "a2"]
+    assert {r["fetched_at"] for r in got.collect()} == {c3}
