@@ -161,8 +161,8 @@ def write_landing(df: DataFrame, root: str, cycle_col: str = "fetched_at") -> No
 
 def load_audit(before: DataFrame, incoming: DataFrame, after: DataFrame) -> DataFrame:
     """One row: ``rows_before``, ``rows_in`` and ``rows_after`` of a load."""
-    return (
-        before.agg(F.count("*").alias("rows_before"))
-        .crossJoin(incoming.agg(F.count("*").alias("rows_in")))
-        .crossJoin(after.agg(F.count("*").alias("rows_after")))
+    return before.agg(F.count("*").alias("rows_before")).select(
+        "rows_before",
+        incoming.select(F.count("*")).scalar().alias("rows_in"),
+        after.select(F.count("*")).scalar().alias("rows_after"),
     )
