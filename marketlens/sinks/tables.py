@@ -81,7 +81,7 @@ def remove_versions_before(spark: SparkSession, root: str, version: int, created
 def with_cycle_partitions(df: DataFrame) -> DataFrame:
     """Add the history partition columns derived from ``fetched_at`` (UTC)."""
     return df.withColumn("snapshot_date", F.to_date("fetched_at")).withColumn(
-        "cycle", F.date_format("fetched_at", "HH-mm-ss")
+        "cycle", F.date_format("fetched_at", "HH-mm-ss.SSSSSS")
     )
 
 

@@ -51,3 +51,12 @@ def test_latest_cycle_from_partition_folders(spark, scratch):
     got = read_latest_cycle(spark, root)
     assert sorted(r["id"] for r in got.collect()) == ["a1", "a2"]
     assert {r["fetched_at"] for r in got.collect()} == {c3}
+
+
+def test_history_keeps_stamps_within_one_second_apart(spark, scratch):
+    root = f"{scratch}/history"
+    a = dt.datetime(2026, 1, 1, 0, 0, 0, 250000)
+    b = dt.datetime(2026, 1, 1, 0, 0, 0, 750000)
+    write_history(rows(spark, a, [1]), root)
+    write_history(rows(spark, b, [2]), root)
+    assert sorted(r["fetched_at"] for r in read_history(spark, root).collect()) == [a, b]
