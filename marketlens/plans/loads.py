@@ -253,13 +253,25 @@ def land_market_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed_records(spark, root).select(*SNAPSHOT_COLUMNS)
 
 
-def read_landed_records(spark: SparkSession, landing_root: str, folders: str = "*") -> DataFrame:
+def read_landed_records(spark: SparkSession, landing_root: str, cycle: str | None = None) -> DataFrame:
     """Typed records of the landed files under ``landing_root``, with the
-    cycle folder (``cycle``) each came from."""
-    lines = read_landing_files(spark, f"{landing_root}/cycle={folders}/*.json", numbered=False)
+    cycle folder (``cycle``) each came from.
+
+    The root is listed once and its ``cycle=`` folders become a partition
+    column, so asking for one ``cycle`` reads that folder only.
+    """
+    files = spark.read.text(landing_root)
+    if cycle is not None:
+        files = files.filter(F.col("cycle") == cycle)
+    lines = files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
+        "cycle",
+    )
     parsed = parse_landed_lines(lines)
     return parsed.filter(F.col("line_state") == "record").select(
-        *SNAPSHOT_COLUMNS, F.regexp_extract("file_name", r"cycle=([^/]+)/", 1).alias("cycle")
+        *SNAPSHOT_COLUMNS, F.col("cycle").cast("string").alias("cycle")
     )
 
 
@@ -292,8 +304,11 @@ def fetch_and_load_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "rows_in", F.col("rows_in").alias("rows_after"),
     ).write.mode("overwrite").parquet(f"{base}/load_audit")
 
-    newest = landed.select(landing_folder_name(F.max("cycle_at"))).scalar()
-    replace_snapshot(records.filter(F.col("cycle") == newest), table)
+    newest = landed.select(landing_folder_name(F.max("cycle_at"))).first()[0]
+    if newest is None:
+        replace_snapshot(records.limit(0), table)
+    else:
+        replace_snapshot(read_landed_records(spark, landing, cycle=newest), table)
     storage.remove_own(spark, landing)
     return read_snapshot(spark, table)
 

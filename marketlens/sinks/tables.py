@@ -95,15 +95,22 @@ def rebalanced(df: DataFrame, *keys: str) -> DataFrame:
     return df.hint("rebalance", *keys)
 
 
+def partition_writer(df: DataFrame, root: str, *keys: str):
+    """Writer that replaces only the partitions ``df`` contains.
+
+    A table that does not exist yet is written directly, which spares the
+    per-partition moves of a dynamic overwrite.
+    """
+    writer = rebalanced(df, *keys).write.partitionBy(*keys)
+    if storage.exists(df.sparkSession, root):
+        return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.mode("errorifexists")
+
+
 def write_history(df: DataFrame, root: str) -> None:
     """Write cycles into the history, replacing only the cycles present."""
-    (
-        rebalanced(with_cycle_partitions(df.select(*SNAPSHOT_COLUMNS)), "snapshot_date", "cycle")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date", "cycle")
-        .parquet(root)
-    )
+    out = with_cycle_partitions(df.select(*SNAPSHOT_COLUMNS))
+    partition_writer(out, root, "snapshot_date", "cycle").parquet(root)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
@@ -149,14 +156,7 @@ def write_landing(df: DataFrame, root: str, cycle_col: str = "fetched_at") -> No
         F.date_format("fetched_at", LANDING_TIME_FORMAT).alias("fetched_at"),
         landing_folder_name(F.col(cycle_col)).alias("cycle"),
     )
-    (
-        rebalanced(out, "cycle")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", "false")
-        .partitionBy("cycle")
-        .json(root)
-    )
+    partition_writer(out, root, "cycle").option("ignoreNullFields", "false").json(root)
 
 
 def load_audit(before: DataFrame, incoming: DataFrame, after: DataFrame) -> DataFrame:
