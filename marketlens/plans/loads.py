@@ -7,16 +7,22 @@ state, and returns the resulting DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import audits
-from marketlens.operators.merge import CURRENT_TABLE_COLUMNS, merge_latest
-from marketlens.operators.normalize import normalize_quotes, normalized_columns, top_universe
+from marketlens.operators.merge import merge_latest
+from marketlens.operators.normalize import (
+    normalize_quotes,
+    normalized_columns,
+    stamp_cycle,
+    top_universe,
+)
 from marketlens.operators.sequence import carry_forward
 from marketlens.schema import SNAPSHOT_COLUMNS
 from marketlens.session import run_dir, use_utc
 from marketlens.sinks import storage
+from marketlens.sinks.dashboard import refresh_panels, stored_panel_rows
 from marketlens.sinks.tables import (
     landing_folder_name,
     read_history,
@@ -26,15 +32,14 @@ from marketlens.sinks.tables import (
     write_landing,
 )
 from marketlens.sources.landing import (
-    VERDICT_BAD,
     VERDICT_EMPTY,
     VERDICT_OK,
     conform_landing,
     file_verdicts,
     parse_landed_lines,
-    read_landing_files,
     validate_landing,
 )
+from marketlens.sources.market_api import http_transport, read_market_pages
 from marketlens.sources.tables import read_table
 
 
@@ -169,8 +174,6 @@ def load_landed_files(lines: DataFrame, table_root: str) -> DataFrame:
 
 def load_previews(lines: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` records by rank of every loaded file, as shown after a load."""
-    from pyspark.sql import Window
-
     records = conform_landing(lines)
     w = Window.partitionBy("file_name").orderBy("market_cap_rank", "id")
     return (
@@ -316,8 +319,6 @@ def fetch_and_load_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_dashboard_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the twelve dashboard datasets for every cycle of the history and
     return how many rows each dataset holds per cycle."""
-    from marketlens.sinks.dashboard import refresh_panels, stored_panel_rows
-
     use_utc(spark)
     root = run_dir(spark, "dashboard")
     refresh_panels(normalize_quotes(read_table(spark, data_dir, "market_quotes")), root)
@@ -338,9 +339,6 @@ def fetch_cycle(
     Every row gets the same stamp ``fetched_at`` (whole UTC second). The read
     fails as a whole if any page fails, so nothing of a failed cycle lands.
     """
-    from marketlens.operators.normalize import stamp_cycle
-    from marketlens.sources.market_api import http_transport, read_market_pages
-
     use_utc(spark)
     raw = read_market_pages(spark, url, pages, per_page, transport=transport or http_transport)
     write_landing(normalize_quotes(stamp_cycle(raw, fetched_at)), landing_root)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import history as hist
 from marketlens.operators import panels
 from marketlens.operators import snapshot as snap
+from marketlens.operators.movement import rank_movers, universe_churn
 from marketlens.sources.tables import current_snapshot, quote_history, read_table
 
 
@@ -229,12 +230,8 @@ def approx_asset_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Movement between cycles.
 
 def rank_movers_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from marketlens.operators.movement import rank_movers
-
     return rank_movers(quote_history(spark, data_dir))
 
 
 def universe_churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from marketlens.operators.movement import universe_churn
-
     return universe_churn(quote_history(spark, data_dir))
