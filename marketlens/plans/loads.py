@@ -34,7 +34,7 @@ from marketlens.sinks.tables import (
 from marketlens.sources.landing import (
     VERDICT_EMPTY,
     VERDICT_OK,
-    conform_landing,
+    conform_with_rejects,
     file_verdicts,
     parse_landed_lines,
     validate_landing,
@@ -96,20 +96,24 @@ def landing_file_validation_report(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def conform_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records of the conforming landed files; each failing file and
+    its first bad line are stored in a rejects table beside the run."""
     use_utc(spark)
-    return conform_landing(read_table(spark, data_dir, "landing_records"))
+    records, rejects = conform_with_rejects(read_table(spark, data_dir, "landing_records"))
+    rejects.write.mode("errorifexists").parquet(run_dir(spark, "landing-rejects"))
+    return records
 
 
-def file_load_audit(lines: DataFrame) -> DataFrame:
+def file_load_audit(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Rows before, incoming and after loading each landed file in turn.
 
     Files load in (landed_at, file_name) order into a table that starts
     absent; an ``ok`` file replaces the table with its records, ``[]`` empties
     it, and a failing file changes nothing. The running table size is carried
-    forward per day of landing, see :func:`carry_forward`.
+    forward per day of landing, see :func:`carry_forward`. ``parsed`` reuses
+    lines already parsed by :func:`parse_landed_lines`.
     """
-    parsed = parse_landed_lines(lines)
-    verdicts = file_verdicts(parsed)
+    verdicts = file_verdicts(parse_landed_lines(lines) if parsed is None else parsed)
     landed = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
     files = verdicts.join(landed, "file_name")
     loaded = F.col("verdict").isin(VERDICT_OK, VERDICT_EMPTY)
@@ -139,10 +143,10 @@ def load_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_load_audit(read_table(spark, data_dir, "landing_records"))
 
 
-def last_loaded_records(lines: DataFrame) -> DataFrame:
+def last_loaded_records(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Records of the last file, in (landed_at, file_name) order, that
     loaded (``ok`` or ``[]``); what a per-file replacing loader leaves."""
-    parsed = parse_landed_lines(lines)
+    parsed = parse_landed_lines(lines) if parsed is None else parsed
     verdicts = file_verdicts(parsed)
     landed = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
     last = (
@@ -164,17 +168,23 @@ def load_landed_files(lines: DataFrame, table_root: str) -> DataFrame:
     table version, so the replacement is atomic and a failing file keeps the
     previous snapshot. The per-file audit (rows before, incoming, after) is
     stored beside the table, with the first five rows by rank of each load.
+    The lines are parsed once and shared by the three outputs.
     """
     spark = lines.sparkSession
-    replace_snapshot(last_loaded_records(lines), table_root)
-    file_load_audit(lines).write.mode("overwrite").parquet(f"{table_root}/_audit")
-    load_previews(lines).write.mode("overwrite").parquet(f"{table_root}/_preview")
+    parsed = parse_landed_lines(lines).persist()
+    try:
+        replace_snapshot(last_loaded_records(lines, parsed), table_root)
+        file_load_audit(lines, parsed).write.mode("overwrite").parquet(f"{table_root}/_audit")
+        load_previews(parsed).write.mode("overwrite").parquet(f"{table_root}/_preview")
+    finally:
+        parsed.unpersist()
     return read_snapshot(spark, table_root)
 
 
-def load_previews(lines: DataFrame, n: int = 5) -> DataFrame:
+def load_previews(parsed: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` records by rank of every loaded file, as shown after a load."""
-    records = conform_landing(lines)
+    ok_files = file_verdicts(parsed).filter(F.col("verdict") == VERDICT_OK).select("file_name")
+    records = parsed.filter(F.col("line_state") == "record").join(ok_files, "file_name", "left_semi")
     w = Window.partitionBy("file_name").orderBy("market_cap_rank", "id")
     return (
         records.withColumn("_pos", F.row_number().over(w))

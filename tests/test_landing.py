@@ -149,3 +149,16 @@ def test_read_landing_files_numbers_lines(spark, scratch):
     ]
     verdict = validate_landing(lines).first()
     assert (verdict["lines"], verdict["verdict"], verdict["first_bad_line"]) == (3, "bad", 2)
+
+
+def test_rejects_name_first_bad_line(spark):
+    from marketlens.sources.landing import conform_with_rejects
+
+    files = [
+        ("ok.json", [record(1)]),
+        ("bad.json", [record(1), record(2), record(3, market_cap="")]),
+        ("empty.json", ["[]"]),
+    ]
+    records, rejects = conform_with_rejects(lines_frame(spark, files))
+    assert [tuple(r) for r in rejects.collect()] == [("bad.json", 3)]
+    assert [r["file_name"] for r in records.collect()] == ["ok.json"]
