@@ -37,6 +37,7 @@ from marketlens.sources.landing import (
     conform_with_rejects,
     file_verdicts,
     parse_landed_lines,
+    read_landing,
     validate_landing,
 )
 from marketlens.sources.market_api import http_transport, read_market_pages
@@ -195,6 +196,21 @@ def load_previews(parsed: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def load_landing_file(spark: SparkSession, path: str, table_root: str, array: bool = False) -> int:
+    """Replace the snapshot table with one landed file; returns the rows loaded.
+
+    The file is read and checked first (``read_landing`` fails on a missing
+    file or a record that does not conform), so a bad file leaves the
+    previous snapshot current. A file holding only ``[]`` empties the table.
+    """
+    records = read_landing(spark, path, array=array).persist()
+    try:
+        replace_snapshot(records, table_root)
+        return records.count()
+    finally:
+        records.unpersist()
+
+
 def load_landed_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_dir(spark, "snapshot")

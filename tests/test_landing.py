@@ -162,3 +162,31 @@ def test_rejects_name_first_bad_line(spark):
     records, rejects = conform_with_rejects(lines_frame(spark, files))
     assert [tuple(r) for r in rejects.collect()] == [("bad.json", 3)]
     assert [r["file_name"] for r in records.collect()] == ["ok.json"]
+
+
+def test_load_landing_file_keeps_snapshot_on_failure(spark, scratch):
+    import os
+
+    import pytest
+
+    from marketlens.plans.loads import load_landing_file
+    from marketlens.sinks.tables import read_snapshot
+    from marketlens.sources.landing import LandingError
+
+    os.makedirs(f"{scratch}/in", exist_ok=True)
+    good, bad, empty = f"{scratch}/in/good.json", f"{scratch}/in/bad.json", f"{scratch}/in/empty.json"
+    with open(good, "w") as fh:
+        fh.write("[\n" + ",\n".join(record(i) for i in (1, 2, 3)) + "\n]\n")
+    with open(bad, "w") as fh:
+        fh.write("[\n" + record(1) + ",\n" + record(2, market_cap_rank="x") + "\n]\n")
+    with open(empty, "w") as fh:
+        fh.write("[]\n")
+    table = f"{scratch}/snapshot"
+    assert load_landing_file(spark, good, table, array=True) == 3
+    with pytest.raises(LandingError):
+        load_landing_file(spark, bad, table, array=True)
+    with pytest.raises(LandingError):
+        load_landing_file(spark, f"{scratch}/in/absent.json", table, array=True)
+    assert read_snapshot(spark, table).count() == 3
+    assert load_landing_file(spark, empty, table, array=True) == 0
+    assert read_snapshot(spark, table).count() == 0
