@@ -7,6 +7,8 @@ state, and returns the resulting DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from marketlens.operators.normalize import (
     top_universe,
 )
 from marketlens.operators.sequence import carry_forward
+from marketlens.operators.snapshot import load_preview
 from marketlens.schema import SNAPSHOT_COLUMNS
 from marketlens.session import run_dir, use_utc
 from marketlens.sinks import storage
@@ -43,6 +46,8 @@ from marketlens.sources.landing import (
 from marketlens.sources.market_api import http_transport, read_market_pages
 from marketlens.sources.tables import read_table
 
+LOG = logging.getLogger("marketlens.loads")
+
 
 # Normalisation and per-asset state.
 
@@ -179,7 +184,22 @@ def load_landed_files(lines: DataFrame, table_root: str) -> DataFrame:
         load_previews(parsed).write.mode("overwrite").parquet(f"{table_root}/_preview")
     finally:
         parsed.unpersist()
-    return read_snapshot(spark, table_root)
+    table = read_snapshot(spark, table_root)
+    log_load(spark.read.parquet(f"{table_root}/_audit"), table)
+    return table
+
+
+def log_load(audit: DataFrame, table: DataFrame) -> None:
+    """Log how many files loaded or failed, the table's final size, and its
+    first five rows by rank (never more than a handful of rows)."""
+    totals = audit.agg(
+        F.count_if("loaded").alias("loaded"), F.count_if(~F.col("loaded")).alias("failed")
+    ).first()
+    LOG.info("files loaded %s, failed %s; snapshot rows %s",
+             totals["loaded"], totals["failed"], table.count())
+    for row in load_preview(table).collect():
+        LOG.info("  %s. %s %s 24h %s cap %s", row["rank"], row["symbol"], row["price"],
+                 row["change_24h_pct"], row["market_cap"])
 
 
 def load_previews(parsed: DataFrame, n: int = 5) -> DataFrame:
