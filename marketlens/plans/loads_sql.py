@@ -34,8 +34,8 @@ PARSED_LANDING_CTE = (
     )
     + "         TRY_CAST(trunc(TRY_CAST(json_extract_string(line, '$.market_cap_rank') AS DOUBLE))"
     " AS BIGINT) AS market_cap_rank,\n"
-    "         try_strptime(json_extract_string(line, '$.fetched_at'), '%Y-%m-%d %H:%M:%S')"
-    "::TIMESTAMP AS fetched_at\n"
+    "         timezone('UTC', try_strptime(json_extract_string(line, '$.fetched_at'),"
+    " '%Y-%m-%d %H:%M:%S')::TIMESTAMP) AS fetched_at\n"
     "  FROM v),\n"
     "l AS (\n  SELECT *, CASE WHEN is_empty THEN 'empty'\n"
     "    WHEN coalesce(is_object, false) AND id IS NOT NULL AND symbol IS NOT NULL AND name IS NOT NULL"
