@@ -77,26 +77,31 @@ def upsert_latest_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Fetch audits.
 
 def fetch_page_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cycle and page: attempts, success, last status, rows returned and stored."""
     return audits.fetch_page_audit(
         read_table(spark, data_dir, "fetch_requests"), read_table(spark, data_dir, "market_quotes")
     )
 
 
 def missing_cycles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10-minute slots never fetched completely."""
     return audits.missing_cycles(read_table(spark, data_dir, "fetch_requests"))
 
 
 def late_cycles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cycles that first landed after a newer cycle had landed."""
     return audits.late_cycles(read_table(spark, data_dir, "market_quotes"))
 
 
 def duplicate_quotes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets quoted more than once in one cycle."""
     return audits.duplicate_quotes(read_table(spark, data_dir, "market_quotes"))
 
 
 # Landed files.
 
 def landing_file_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines, verdict (ok, empty, bad) and first bad line."""
     use_utc(spark)
     return validate_landing(read_table(spark, data_dir, "landing_records"))
 
@@ -145,6 +150,7 @@ def file_load_audit(lines: DataFrame, parsed: DataFrame | None = None) -> DataFr
 
 
 def load_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before, incoming and after loading each landed file in turn."""
     use_utc(spark)
     return file_load_audit(read_table(spark, data_dir, "landing_records"))
 
@@ -232,6 +238,7 @@ def load_landing_file(spark: SparkSession, path: str, table_root: str, array: bo
 
 
 def load_landed_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot table left after loading every landed file in landing order."""
     use_utc(spark)
     root = run_dir(spark, "snapshot")
     return load_landed_files(read_table(spark, data_dir, "landing_records"), root)
