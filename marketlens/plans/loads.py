@@ -124,9 +124,7 @@ def file_load_audit(lines: DataFrame, parsed: DataFrame | None = None) -> DataFr
     forward per day of landing, see :func:`carry_forward`. ``parsed`` reuses
     lines already parsed by :func:`parse_landed_lines`.
     """
-    verdicts = file_verdicts(parse_landed_lines(lines) if parsed is None else parsed)
-    landed = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    files = verdicts.join(landed, "file_name")
+    files = file_verdicts(parse_landed_lines(lines) if parsed is None else parsed)
     loaded = F.col("verdict").isin(VERDICT_OK, VERDICT_EMPTY)
     rows_in = (
         F.when(F.col("verdict") == VERDICT_OK, F.col("records"))
@@ -159,10 +157,8 @@ def last_loaded_records(lines: DataFrame, parsed: DataFrame | None = None) -> Da
     """Records of the last file, in (landed_at, file_name) order, that
     loaded (``ok`` or ``[]``); what a per-file replacing loader leaves."""
     parsed = parse_landed_lines(lines) if parsed is None else parsed
-    verdicts = file_verdicts(parsed)
-    landed = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
     last = (
-        verdicts.join(landed, "file_name")
+        file_verdicts(parsed)
         .filter(F.col("verdict").isin(VERDICT_OK, VERDICT_EMPTY))
         .select(F.max(F.struct("landed_at", "file_name"))["file_name"])
         .scalar()
