@@ -1,4 +1,5 @@
-"""Movement between consecutive cycles: rank changes and universe churn.
+"""Movement between consecutive cycles: rank changes, universe churn,
+price returns, and pegged assets that moved.
 
 Consecutive cycles are paired through a one-row-per-cycle table that carries
 each cycle's predecessor, and assets are matched by an equi-join on
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.exprs import round_half_even as r
+from marketlens.functions.exprs import safe_ratio
 from marketlens.operators.normalize import top_universe
 from marketlens.operators.sequence import carry_forward
 
@@ -89,3 +92,46 @@ def universe_churn(history: DataFrame, n: int = 250) -> DataFrame:
         )
         .orderBy("fetched_at")
     )
+
+
+def cycle_prices(rows: DataFrame) -> DataFrame:
+    """Per (cycle, id): symbol, name and price of the row with the largest
+    cap (repeats of an asset in one cycle fold into one row)."""
+    return rows.groupBy("fetched_at", "id").agg(
+        F.max(F.struct("market_cap", "current_price", "symbol", "name")).alias("_b")
+    ).select(
+        "fetched_at", "id", F.col("_b.symbol").alias("symbol"), F.col("_b.name").alias("name"),
+        F.col("_b.current_price").alias("price"),
+    )
+
+
+def asset_returns(history: DataFrame) -> DataFrame:
+    """Per cycle, each asset quoted in it and in the previous cycle, with its
+    price then and now and the change in percent (4 places; NULL from a zero
+    price)."""
+    prices = cycle_prices(history)
+    now = prices.join(previous_cycles(history).filter(F.col("previous_at").isNotNull()), "fetched_at")
+    before = prices.select(
+        F.col("fetched_at").alias("previous_at"), "id", F.col("price").alias("price_before")
+    )
+    change = r(safe_ratio(F.col("price") - F.col("price_before"), F.col("price_before")) * 100.0, 4)
+    return now.join(before, ["previous_at", "id"]).select(
+        "fetched_at", "id", "symbol", "name", "price_before", F.col("price").alias("price_now"),
+        change.alias("return_pct"),
+    )
+
+
+def peg_watch(history: DataFrame, target: float = 1.0, band_pct: float = 1.0) -> DataFrame:
+    """Per cycle, assets priced within ``band_pct`` percent of ``target`` whose
+    24h range exceeds ``band_pct`` percent of the low: pegged assets that
+    moved more than a peg should."""
+    price, high, low = F.col("current_price"), F.col("high_24h"), F.col("low_24h")
+    near = F.abs(price - target) <= target * band_pct / 100.0
+    range_pct = (high - low) / low * 100.0
+    return (
+        history.filter(near & (low > 0) & (range_pct > band_pct))
+        .select(
+            "fetched_at", "id", "symbol", "name", r(price, 4).alias("price"),
+            r(range_pct, 2).alias("range_pct"),
+        )
+    )

@@ -313,3 +313,23 @@ SELECT c.fetched_at,
        CASE WHEN c.prev_at IS NULL THEN 0 ELSE (SELECT count(*) FROM m p WHERE p.fetched_at = c.prev_at
             AND p.id NOT IN (SELECT id FROM m x WHERE x.fetched_at = c.fetched_at)) END AS "left"
 FROM c ORDER BY c.fetched_at"""
+
+ASSET_RETURNS_SQL = HISTORY_PREFIX + f""",
+p AS (
+  SELECT fetched_at, id,
+         arg_max(struct_pack(s := symbol, n := name, p := current_price),
+                 struct_pack(c := market_cap, p := current_price, s := symbol, n := name)) AS b
+  FROM q GROUP BY fetched_at, id),
+c AS (SELECT fetched_at, lag(fetched_at) OVER (ORDER BY fetched_at) AS previous_at
+      FROM (SELECT DISTINCT fetched_at FROM q))
+SELECT now.fetched_at, now.id, now.b.s AS symbol, now.b.n AS name, prev.b.p AS price_before,
+       now.b.p AS price_now,
+       {_r("(now.b.p - prev.b.p) / nullif(prev.b.p, 0) * 100", 4)} AS return_pct
+FROM p now JOIN c ON now.fetched_at = c.fetched_at
+JOIN p prev ON prev.fetched_at = c.previous_at AND prev.id = now.id"""
+
+PEG_WATCH_SQL = HISTORY_PREFIX + f"""
+SELECT fetched_at, id, symbol, name, {_r("current_price", 4)} AS price,
+       {_r("(high_24h - low_24h) / low_24h * 100", 2)} AS range_pct
+FROM q WHERE abs(current_price - 1.0) <= 0.01 AND low_24h > 0
+  AND (high_24h - low_24h) / low_24h * 100 > 1.0"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import history as hist
 from marketlens.operators import panels
 from marketlens.operators import snapshot as snap
-from marketlens.operators.movement import rank_movers, universe_churn
+from marketlens.operators.movement import asset_returns, peg_watch, rank_movers, universe_churn
 from marketlens.sources.tables import current_snapshot, quote_history, read_table
 
 
@@ -287,3 +287,13 @@ def rank_movers_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def universe_churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cycle, assets entering and leaving the top 250 by cap."""
     return universe_churn(quote_history(spark, data_dir))
+
+
+def asset_returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cycle, each asset's price change since the previous cycle."""
+    return asset_returns(quote_history(spark, data_dir))
+
+
+def peg_watch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cycle, dollar-priced assets whose 24h range exceeds 1% of the low."""
+    return peg_watch(quote_history(spark, data_dir))

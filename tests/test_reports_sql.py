@@ -63,6 +63,8 @@ CASES = [
     (reports.dashboard_cards_history_report, sql.DASHBOARD_CARDS_HISTORY_SQL),
     (reports.rank_movers_report, sql.RANK_MOVERS_SQL),
     (reports.universe_churn_report, sql.UNIVERSE_CHURN_SQL),
+    (reports.asset_returns_report, sql.ASSET_RETURNS_SQL),
+    (reports.peg_watch_report, sql.PEG_WATCH_SQL),
     (loads.normalize_quotes_report, sql.NORMALIZE_QUOTES_SQL),
     (loads.top_universe_report, loads_sql.TOP_UNIVERSE_SQL),
     (loads.upsert_latest_quotes_job, loads_sql.UPSERT_LATEST_QUOTES_SQL),
