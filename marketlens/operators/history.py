@@ -128,3 +128,23 @@ def change_quantiles_by_cycle(h: DataFrame, accuracy: int = 10000) -> DataFrame:
 def approx_asset_count(quotes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null ids (HyperLogLog++, relative error ``rsd``)."""
     return quotes.agg(F.approx_count_distinct("id", rsd).cast("long").alias("assets"))
+
+
+def volatility_history(h: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of the 24h range over the low
+    (in percent) per cycle, among rows with a positive low; oldest first.
+
+    Like the change quantiles, a mergeable sketch per cycle and task keeps a
+    cycle with most of the rows from being gathered into one task.
+    """
+    low, high = F.col("low_24h"), F.col("high_24h")
+    q = F.percentile_approx((high - low) / low * 100.0, [0.5, 0.9], accuracy)
+    return (
+        h.filter(low > 0)
+        .groupBy("fetched_at")
+        .agg(q.alias("_q"))
+        .select(
+            "fetched_at", F.col("_q")[0].alias("range_p50"), F.col("_q")[1].alias("range_p90")
+        )
+        .orderBy("fetched_at")
+    )

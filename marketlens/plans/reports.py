@@ -297,3 +297,8 @@ def asset_returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def peg_watch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cycle, dollar-priced assets whose 24h range exceeds 1% of the low."""
     return peg_watch(quote_history(spark, data_dir))
+
+
+def volatility_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of the 24h range per cycle."""
+    return hist.volatility_history(quote_history(spark, data_dir))
