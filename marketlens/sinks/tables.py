@@ -71,13 +71,6 @@ def replace_snapshot(df: DataFrame, root: str) -> int:
     return version
 
 
-def remove_versions_before(spark: SparkSession, root: str, version: int, created: set[int]) -> None:
-    """Drop older versions that this same run wrote (never earlier runs')."""
-    for v in sorted(created):
-        if v < version:
-            storage.remove_own(spark, f"{root}/{VERSION_PREFIX}{v:010d}")
-
-
 def with_cycle_partitions(df: DataFrame) -> DataFrame:
     """Add the history partition columns derived from ``fetched_at`` (UTC)."""
     return df.withColumn("snapshot_date", F.to_date("fetched_at")).withColumn(

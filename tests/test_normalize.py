@@ -54,3 +54,12 @@ def test_text_measures_treat_empty_as_missing(spark):
     junk = rows.withColumn("current_price", F.lit("abc"))
     with pytest.raises(Exception):
         normalize_quotes(junk).collect()
+
+
+def test_separate_steps_compose_to_normalize(spark):
+    from marketlens.operators.normalize import clean_identifiers, default_measures, select_quote_fields
+
+    raw = read_table(spark, data_dir("odd"), "market_quotes")
+    stepwise = default_measures(clean_identifiers(select_quote_fields(raw))).select(*SNAPSHOT_COLUMNS)
+    assert same_multiset(stepwise.collect(), normalize_quotes(raw).collect())
+    assert select_quote_fields(raw).columns == SNAPSHOT_COLUMNS
