@@ -32,3 +32,22 @@ def test_no_python_udf_in_reports(spark):
         if name.endswith("_report"):
             text = plan(getattr(reports, name)(spark, data_dir("sf0.001")))
             assert "PythonUDF" not in text and "BatchEvalPython" not in text, name
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    from marketlens.operators.audits import duplicate_quotes, late_cycles
+    from marketlens.operators.merge import merge_latest
+    from marketlens.sources.tables import read_table
+
+    quotes = read_table(spark, data_dir("sf0.001"), "market_quotes")
+    merged = merge_latest(None, quotes)
+    merged.collect()
+    text = plan(merged)
+    assert "partial_max" in text and text.index("partial_max") > text.index("Exchange hashpartitioning(id")
+    dup = duplicate_quotes(quotes)
+    dup.collect()
+    assert "partial_count" in plan(dup)
+    late = late_cycles(quotes)
+    late.collect()
+    text = plan(late)
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
