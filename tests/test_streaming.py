@@ -69,7 +69,8 @@ def test_ingest_history_and_snapshot(spark, scratch, per_trigger):
     assert cards[-1]["total_assets"] == 3
 
 
-def test_restart_after_crash_between_writes(spark, scratch):
+@pytest.mark.parametrize("crash_at", [1, 3])
+def test_restart_after_crash_between_writes(spark, scratch, crash_at):
     landing_case(f"{scratch}/landing")
     paths = IngestPaths.under(f"{scratch}/state")
     pattern = f"{scratch}/landing/*/*.json"
@@ -77,7 +78,7 @@ def test_restart_after_crash_between_writes(spark, scratch):
 
     def crash_once(batch_id, stage):
         calls.append(batch_id)
-        if len(calls) == 2:
+        if len(calls) == crash_at:
             raise RuntimeError("simulated stop")
 
     q = start_ingest(spark, pattern, paths, seed(spark), 1, on_stage=crash_once)
