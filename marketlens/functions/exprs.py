@@ -36,7 +36,11 @@ def _band_text(band: float) -> str:
 
 
 def sentiment_labels(band: float = 5, flat: bool = True) -> list[str]:
-    """Bucket labels from the strongest rise to the strongest fall."""
+    """Bucket labels from the strongest rise to the strongest fall.
+
+    With the default band of 5 they read: Up >5%, Up 0-5%, Flat, Down 0-5%,
+    Down >5% (without ``flat``, the same four without Flat).
+    """
     b = _band_text(band)
     labels = [f"Up >{b}%", f"Up 0-{b}%", "Flat", f"Down 0-{b}%", f"Down >{b}%"]
     return labels if flat else [x for x in labels if x != "Flat"]

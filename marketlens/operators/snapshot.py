@@ -22,6 +22,7 @@ from marketlens.functions.exprs import (
 )
 
 
+# Ranks covered by one fetch; the lower tier reads "Rank 11-250" for top_n=10.
 TOP_TIER_UNIVERSE = 250
 
 
