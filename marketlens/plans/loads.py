@@ -110,9 +110,16 @@ def conform_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records of the conforming landed files; each failing file and
     its first bad line are stored in a rejects table beside the run."""
     use_utc(spark)
-    records, rejects = conform_with_rejects(read_table(spark, data_dir, "landing_records"))
-    rejects.write.mode("errorifexists").parquet(run_dir(spark, "landing-rejects"))
-    return records
+    lines = read_table(spark, data_dir, "landing_records")
+    parsed = parse_landed_lines(lines).persist()
+    base = run_dir(spark, "conformed")
+    try:
+        records, rejects = conform_with_rejects(lines, parsed)
+        rejects.write.mode("errorifexists").parquet(f"{base}/rejects")
+        records.write.mode("errorifexists").parquet(f"{base}/records")
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{base}/records")
 
 
 def file_load_audit(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
