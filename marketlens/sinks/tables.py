@@ -25,24 +25,39 @@ VERSION_PREFIX = "version="
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    found = []
-    for name in storage.list_names(spark, root):
-        m = _VERSION.match(name)
-        if m and storage.exists(spark, f"{root}/{name}/_SUCCESS"):
-            found.append(int(m.group(1)))
-    return sorted(found)
+def _version_numbers(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers present under ``root`` (complete or not), ascending."""
+    return sorted(int(m.group(1)) for n in storage.list_names(spark, root) if (m := _VERSION.match(n)))
 
 
 def _next_version(spark: SparkSession, root: str) -> int:
-    taken = [int(m.group(1)) for n in storage.list_names(spark, root) if (m := _VERSION.match(n))]
-    return max(taken, default=0) + 1
+    return max(_version_numbers(spark, root), default=0) + 1
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    """Newest complete version of the snapshot table, or None if absent."""
-    v = _versions(spark, root)
-    return v[-1] if v else None
+    """Newest complete version of the snapshot table, or None if absent.
+
+    Versions are checked newest first, so the cost does not grow with the
+    number of old versions kept.
+    """
+    for v in reversed(_version_numbers(spark, root)):
+        if storage.exists(spark, f"{root}/{VERSION_PREFIX}{v:010d}/_SUCCESS"):
+            return v
+    return None
+
+
+def remove_superseded(spark: SparkSession, root: str, created: set[int], keep: int = 2) -> None:
+    """Remove versions this same run created, except the ``keep`` newest
+    complete ones (a reader may still be on the previous version). Versions
+    written by other runs are never touched."""
+    current = current_version(spark, root)
+    if current is None:
+        return
+    newer_kept = [v for v in sorted(created, reverse=True) if v <= current][:keep]
+    for v in sorted(created):
+        if v < current and v not in newer_kept:
+            storage.remove_own(spark, f"{root}/{VERSION_PREFIX}{v:010d}")
+            created.discard(v)
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:

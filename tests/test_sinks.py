@@ -60,3 +60,19 @@ def test_history_keeps_stamps_within_one_second_apart(spark, scratch):
     write_history(rows(spark, a, [1]), root)
     write_history(rows(spark, b, [2]), root)
     assert sorted(r["fetched_at"] for r in read_history(spark, root).collect()) == [a, b]
+
+
+def test_superseded_versions_of_this_run_are_removed(spark, scratch):
+    from marketlens.sinks import storage
+    from marketlens.sinks.tables import remove_superseded
+
+    root = f"{scratch}/snapshot"
+    s1 = dt.datetime(2026, 1, 1, 0, 0)
+    older_run = replace_snapshot(rows(spark, s1, [9]), root)
+    created = set()
+    for i in range(4):
+        created.add(replace_snapshot(rows(spark, s1, [i]), root))
+        remove_superseded(spark, root, created)
+    names = sorted(storage.list_names(spark, root))
+    assert names == [f"version={v:010d}" for v in (older_run, 4, 5)]
+    assert [r["id"] for r in read_snapshot(spark, root).collect()] == ["a3"]
