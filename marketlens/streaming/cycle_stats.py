@@ -87,14 +87,11 @@ def start_cycle_stats(
 
 def read_cycle_stats(spark: SparkSession, out_root: str) -> DataFrame:
     """The newest complete per-cycle statistics written by the stream."""
-    done = [
-        int(m.group(1))
-        for n in storage.list_names(spark, out_root)
-        if (m := _BATCH.match(n)) and storage.exists(spark, f"{out_root}/{n}/_SUCCESS")
-    ]
-    if not done:
-        return spark.createDataFrame([], STATS_SCHEMA)
-    return spark.read.schema(STATS_SCHEMA).parquet(f"{out_root}/batch_id={max(done)}")
+    batches = sorted(int(m.group(1)) for n in storage.list_names(spark, out_root) if (m := _BATCH.match(n)))
+    for batch_id in reversed(batches):
+        if storage.exists(spark, f"{out_root}/batch_id={batch_id}/_SUCCESS"):
+            return spark.read.schema(STATS_SCHEMA).parquet(f"{out_root}/batch_id={batch_id}")
+    return spark.createDataFrame([], STATS_SCHEMA)
 
 
 def breadth_from_stats(stats: DataFrame) -> DataFrame:
