@@ -58,7 +58,10 @@ def breadth_history(h: DataFrame) -> DataFrame:
     """Advancers, decliners and their difference per cycle, oldest first."""
     return (
         h.groupBy("fetched_at")
-        .agg(F.count_if(F.col("price_change_pct_24h") > 0).alias("advancers"), F.count_if(F.col("price_change_pct_24h") < 0).alias("decliners"))
+        .agg(
+            F.count_if(F.col("price_change_pct_24h") > 0).alias("advancers"),
+            F.count_if(F.col("price_change_pct_24h") < 0).alias("decliners"),
+        )
         .withColumn("net", F.col("advancers") - F.col("decliners"))
         .orderBy("fetched_at")
     )

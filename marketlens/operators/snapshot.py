@@ -60,26 +60,31 @@ def snapshot_total(s: DataFrame, column: str = "market_cap") -> Column:
     return s.select(F.sum(column)).scalar()
 
 
+def _rank() -> Column:
+    return F.col("market_cap_rank").alias("rank")
+
+
 def leaderboard(s: DataFrame, n: int = 10) -> DataFrame:
     """First ``n`` by rank with price, 24h change and cap, unrounded."""
     return by_rank(s, n).select(
-        F.col("market_cap_rank").alias("rank"), "symbol", "name", F.col("current_price").alias("price"),
+        _rank(), "symbol", "name", F.col("current_price").alias("price"),
         F.col("price_change_pct_24h").alias("change_24h_pct"), "market_cap",
     )
 
 
 def leaderboard_rounded(s: DataFrame, n: int = 10) -> DataFrame:
     """The leaderboard with price at 4 places, change at 2 and cap in billions."""
+    price, p24, cap = F.col("current_price"), F.col("price_change_pct_24h"), F.col("market_cap")
     return by_rank(s, n).select(
-        F.col("market_cap_rank").alias("rank"), "symbol", "name", r(F.col("current_price"), 4).alias("price"),
-        r(F.col("price_change_pct_24h"), 2).alias("change_24h_pct"), r(F.col("market_cap") / 1e9, 2).alias("market_cap_bn"),
+        _rank(), "symbol", "name", r(price, 4).alias("price"),
+        r(p24, 2).alias("change_24h_pct"), r(cap / 1e9, 2).alias("market_cap_bn"),
     )
 
 
 def load_preview(s: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` by rank, unrounded, as shown after a load."""
     return by_rank(s, n).select(
-        F.col("market_cap_rank").alias("rank"), "symbol", F.col("current_price").alias("price"),
+        _rank(), "symbol", F.col("current_price").alias("price"),
         F.col("price_change_pct_24h").alias("change_24h_pct"), "market_cap",
     )
 
@@ -96,49 +101,46 @@ def count_priced_above(s: DataFrame, threshold: float = 1.0) -> DataFrame:
 
 def price_stats(s: DataFrame) -> DataFrame:
     """Minimum, maximum and unweighted mean price; NULLs on an empty snapshot."""
+    price = F.col("current_price")
     return s.agg(
-        F.min(F.col("current_price")).alias("min_price"),
-        F.max(F.col("current_price")).alias("max_price"),
-        F.avg(F.col("current_price")).alias("avg_price"),
+        F.min(price).alias("min_price"), F.max(price).alias("max_price"),
+        F.avg(price).alias("avg_price"),
     )
 
 
 def top_market_cap(s: DataFrame, n: int = 10) -> DataFrame:
     """Largest ``n`` by raw market cap (not by reported rank), in billions."""
-    return top(s, n, F.col("market_cap").desc()).select(
-        F.col("market_cap_rank").alias("rank"), "symbol", "name", r(F.col("market_cap") / 1e9, 2).alias("market_cap_bn")
+    cap = F.col("market_cap")
+    return top(s, n, cap.desc()).select(
+        _rank(), "symbol", "name", r(cap / 1e9, 2).alias("market_cap_bn")
     )
 
 
 def total_market_cap(s: DataFrame) -> DataFrame:
     """Total cap in trillions at 3 places; 0 for an empty snapshot."""
-    total = F.coalesce(F.sum(F.col("market_cap")), F.lit(0.0))
+    total = F.coalesce(F.sum("market_cap"), F.lit(0.0))
     return s.agg(r(total / 1e12, 3).alias("market_cap_tn"))
 
 
-def dominance(s: DataFrame, symbols: Sequence[str] = ("BTC", "ETH")) -> DataFrame:
-    """Each row with one of ``symbols`` and its share of the whole snapshot's
-    cap (not of the matches), at 2 places, largest share first."""
-    total = snapshot_total(s)
-    share = r(safe_ratio(F.col("market_cap"), total) * 100.0, 2)
+def _shares(s: DataFrame, symbols: Sequence[str], columns: list[str]) -> DataFrame:
+    share = r(safe_ratio(F.col("market_cap"), snapshot_total(s)) * 100.0, 2)
     return (
         s.filter(F.col("symbol").isin(list(symbols)))
-        .select("symbol", "name", share.alias("dominance_pct"), "id")
+        .select(*columns, share.alias("dominance_pct"), "id")
         .orderBy(F.desc("dominance_pct"), F.asc("id"))
         .drop("id")
     )
 
 
+def dominance(s: DataFrame, symbols: Sequence[str] = ("BTC", "ETH")) -> DataFrame:
+    """Each row with one of ``symbols`` and its share of the whole snapshot's
+    cap (not of the matches), at 2 places, largest share first."""
+    return _shares(s, symbols, ["symbol", "name"])
+
+
 def dominance_brief(s: DataFrame, symbols: Sequence[str] = ("BTC", "ETH")) -> DataFrame:
     """Dominance without the name."""
-    total = snapshot_total(s)
-    share = r(safe_ratio(F.col("market_cap"), total) * 100.0, 2)
-    return (
-        s.filter(F.col("symbol").isin(list(symbols)))
-        .select("symbol", share.alias("dominance_pct"), "id")
-        .orderBy(F.desc("dominance_pct"), F.asc("id"))
-        .drop("id")
-    )
+    return _shares(s, symbols, ["symbol"])
 
 
 def tier_concentration(s: DataFrame, top_n: int = 10) -> DataFrame:
@@ -149,38 +151,44 @@ def tier_concentration(s: DataFrame, top_n: int = 10) -> DataFrame:
     """
     top_label = f"Top {top_n}"
     rest_label = f"Rank {top_n + 1}-{TOP_TIER_UNIVERSE}"
-    tiers = s.groupBy(
-        F.when(F.col("market_cap_rank") <= top_n, top_label).otherwise(rest_label).alias("tier")
-    ).agg(F.count("*").alias("assets"), F.sum(F.col("market_cap")).alias("_cap"))
+    tier = F.when(F.col("market_cap_rank") <= top_n, top_label).otherwise(rest_label)
+    tiers = s.groupBy(tier.alias("tier")).agg(
+        F.count("*").alias("assets"), F.sum("market_cap").alias("_cap")
+    )
     total = tiers.select(F.sum("_cap")).scalar()
+    cap = F.col("_cap")
     return tiers.select(
         "tier",
         "assets",
-        r(F.col("_cap") / 1e9, 1).alias("market_cap_bn"),
-        r(safe_ratio(F.col("_cap"), total) * 100.0, 1).alias("dominance_pct"),
+        r(cap / 1e9, 1).alias("market_cap_bn"),
+        r(safe_ratio(cap, total) * 100.0, 1).alias("dominance_pct"),
     ).orderBy(F.desc("market_cap_bn"), F.asc("tier"))
 
 
+def _movers(s: DataFrame, n: int, rising: bool) -> DataFrame:
+    p24 = F.col("price_change_pct_24h")
+    kept = s.filter(p24 > 0) if rising else s.filter(p24 < 0)
+    return top(kept, n, p24.desc() if rising else p24.asc()).select(
+        _rank(), "symbol", "name", r(F.col("current_price"), 4).alias("price"),
+        r(p24, 2).alias("change_24h_pct"),
+    )
+
+
 def top_gainers(s: DataFrame, n: int = 10) -> DataFrame:
     """Largest positive 24h changes."""
-    return top(s.filter(F.col("price_change_pct_24h") > 0), n, F.col("price_change_pct_24h").desc()).select(
-        F.col("market_cap_rank").alias("rank"), "symbol", "name", r(F.col("current_price"), 4).alias("price"),
-        r(F.col("price_change_pct_24h"), 2).alias("change_24h_pct"),
-    )
+    return _movers(s, n, rising=True)
 
 
 def top_losers(s: DataFrame, n: int = 10) -> DataFrame:
     """Largest 24h falls."""
-    return top(s.filter(F.col("price_change_pct_24h") < 0), n, F.col("price_change_pct_24h").asc()).select(
-        F.col("market_cap_rank").alias("rank"), "symbol", "name", r(F.col("current_price"), 4).alias("price"),
-        r(F.col("price_change_pct_24h"), 2).alias("change_24h_pct"),
-    )
+    return _movers(s, n, rising=False)
 
 
 def gainers_brief(s: DataFrame, n: int = 10) -> DataFrame:
     """Ticker, name and rounded 24h gain of the biggest gainers."""
-    return top(s.filter(F.col("price_change_pct_24h") > 0), n, F.col("price_change_pct_24h").desc()).select(
-        "symbol", "name", r(F.col("price_change_pct_24h"), 2).alias("change_24h_pct")
+    p24 = F.col("price_change_pct_24h")
+    return top(s.filter(p24 > 0), n, p24.desc()).select(
+        "symbol", "name", r(p24, 2).alias("change_24h_pct")
     )
 
 
@@ -189,8 +197,9 @@ def sentiment_buckets(
 ) -> DataFrame:
     """Rows per 24h change bucket, largest bucket first; empty buckets absent."""
     keys = list(by or [])
+    bucket = sentiment_bucket(F.col("price_change_pct_24h"), band, flat)
     return (
-        s.groupBy(*keys, sentiment_bucket(F.col("price_change_pct_24h"), band, flat).alias("bucket"))
+        s.groupBy(*keys, bucket.alias("bucket"))
         .agg(F.count("*").alias("assets"))
         .orderBy(*keys, F.desc("assets"), F.asc("bucket"))
     )
@@ -198,51 +207,57 @@ def sentiment_buckets(
 
 def trend_regimes(s: DataFrame, n: int = 20) -> DataFrame:
     """First ``n`` by rank labelled by the signs of their 24h and 7d changes."""
+    p24, p7 = F.col("price_change_pct_24h"), F.col("price_change_pct_7d")
     return by_rank(s, n).select(
-        "symbol", "name", r(F.col("price_change_pct_24h"), 2).alias("change_24h_pct"),
-        r(F.col("price_change_pct_7d"), 2).alias("change_7d_pct"), trend_label(F.col("price_change_pct_24h"), F.col("price_change_pct_7d")).alias("trend"),
+        "symbol", "name", r(p24, 2).alias("change_24h_pct"), r(p7, 2).alias("change_7d_pct"),
+        trend_label(p24, p7).alias("trend"),
     )
 
 
 def top_volume(s: DataFrame, n: int = 10) -> DataFrame:
     """Largest 24h volumes, in millions."""
-    return top(s, n, F.col("total_volume").desc()).select(
-        F.col("market_cap_rank").alias("rank"), "symbol", "name", r(F.col("total_volume") / 1e6, 1).alias("volume_mn")
+    vol = F.col("total_volume")
+    return top(s, n, vol.desc()).select(
+        _rank(), "symbol", "name", r(vol / 1e6, 1).alias("volume_mn")
     )
 
 
 def top_turnover(s: DataFrame, n: int = 15) -> DataFrame:
     """Highest volume-to-cap ratio; sorted on the rounded ratio, so rows
     equal after rounding tie and fall back to ``id``."""
-    turnover = r(F.col("total_volume") / F.col("market_cap") * 100.0, 2)
-    return top(
-        s.filter(F.col("market_cap") > 0).withColumn("turnover_pct", turnover), n, F.desc("turnover_pct")
-    ).select("symbol", "name", r(F.col("current_price"), 4).alias("price"), "turnover_pct")
+    cap = F.col("market_cap")
+    turnover = r(F.col("total_volume") / cap * 100.0, 2)
+    kept = s.filter(cap > 0).withColumn("turnover_pct", turnover)
+    return top(kept, n, F.desc("turnover_pct")).select(
+        "symbol", "name", r(F.col("current_price"), 4).alias("price"), "turnover_pct"
+    )
 
 
 def day_range_pct(places: int) -> Column:
     """24h range relative to the low, in percent, rounded."""
-    return r((F.col("high_24h") - F.col("low_24h")) / F.col("low_24h") * 100.0, places)
+    high, low = F.col("high_24h"), F.col("low_24h")
+    return r((high - low) / low * 100.0, places)
 
 
 def most_volatile(s: DataFrame, n: int = 15) -> DataFrame:
     """Widest 24h range over the low (a day range, not a deviation)."""
-    return top(
-        s.filter(F.col("low_24h") > 0).withColumn("range_pct", day_range_pct(2)), n, F.desc("range_pct")
-    ).select(
-        F.col("market_cap_rank").alias("rank"), "symbol", "name", r(F.col("high_24h"), 4).alias("high"),
+    kept = s.filter(F.col("low_24h") > 0).withColumn("range_pct", day_range_pct(2))
+    return top(kept, n, F.desc("range_pct")).select(
+        _rank(), "symbol", "name", r(F.col("high_24h"), 4).alias("high"),
         r(F.col("low_24h"), 4).alias("low"), "range_pct",
     )
 
 
 def least_volatile(s: DataFrame, n: int = 10) -> DataFrame:
     """Narrowest 24h range over the low, rounded to 4 places before sorting."""
-    return top(
-        s.filter(F.col("low_24h") > 0).withColumn("range_pct", day_range_pct(4)), n, F.asc("range_pct")
-    ).select("symbol", "name", r(F.col("current_price"), 4).alias("price"), "range_pct")
+    kept = s.filter(F.col("low_24h") > 0).withColumn("range_pct", day_range_pct(4))
+    return top(kept, n, F.asc("range_pct")).select(
+        "symbol", "name", r(F.col("current_price"), 4).alias("price"), "range_pct"
+    )
 
 
 def ath_columns() -> list[Column]:
+    """Ticker, name, price, all-time high and the gap to it, rounded."""
     return [
         F.col("symbol"), F.col("name"), r(F.col("current_price"), 4).alias("price"),
         r(F.col("ath"), 4).alias("ath"), r(F.col("ath_change_pct"), 2).alias("ath_gap_pct"),
@@ -251,7 +266,7 @@ def ath_columns() -> list[Column]:
 
 def ath_distance(s: DataFrame, n: int = 15) -> DataFrame:
     """Distance from the all-time high for the first ``n`` by rank."""
-    return by_rank(s, n).select(F.col("market_cap_rank").alias("rank"), *ath_columns())
+    return by_rank(s, n).select(_rank(), *ath_columns())
 
 
 def nearest_ath(s: DataFrame, n: int = 10) -> DataFrame:
@@ -267,23 +282,25 @@ def farthest_from_ath(s: DataFrame, n: int = 10, max_rank: int = 100) -> DataFra
 
 def above_average_cap(s: DataFrame) -> DataFrame:
     """Every row whose cap exceeds the snapshot's mean cap, largest first."""
-    mean_cap = s.select(F.avg(F.col("market_cap"))).scalar()
+    cap = F.col("market_cap")
+    mean_cap = s.select(F.avg(cap)).scalar()
     return (
-        s.filter(F.col("market_cap") > mean_cap)
-        .orderBy(F.col("market_cap").desc(), F.asc("id"))
-        .select("symbol", "name", r(F.col("market_cap") / 1e9, 2).alias("market_cap_bn"))
+        s.filter(cap > mean_cap)
+        .orderBy(cap.desc(), F.asc("id"))
+        .select("symbol", "name", r(cap / 1e9, 2).alias("market_cap_bn"))
     )
 
 
 def share_priced_below(s: DataFrame, threshold: float = 1.0) -> DataFrame:
     """Percent of rows priced strictly below ``threshold``; NULL when empty."""
-    share = safe_ratio(F.count_if(F.col("current_price") < threshold) * 100.0, F.count("*"))
-    return s.agg(r(share, 1).alias("share_pct"))
+    below = F.count_if(F.col("current_price") < threshold)
+    return s.agg(r(safe_ratio(below * 100.0, F.count("*")), 1).alias("share_pct"))
 
 
 def consistent_gainers(s: DataFrame, n: int = 15) -> DataFrame:
     """Rose over both 24 hours and 7 days, by 24h gain."""
-    return top(s.filter((F.col("price_change_pct_24h") > 0) & (F.col("price_change_pct_7d") > 0)), n, F.col("price_change_pct_24h").desc()).select(
-        F.col("market_cap_rank").alias("rank"), "symbol", "name", r(F.col("price_change_pct_24h"), 2).alias("change_24h_pct"),
-        r(F.col("price_change_pct_7d"), 2).alias("change_7d_pct"),
+    p24, p7 = F.col("price_change_pct_24h"), F.col("price_change_pct_7d")
+    return top(s.filter((p24 > 0) & (p7 > 0)), n, p24.desc()).select(
+        _rank(), "symbol", "name", r(p24, 2).alias("change_24h_pct"),
+        r(p7, 2).alias("change_7d_pct"),
     )
