@@ -64,14 +64,20 @@ def top_universe_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_latest_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every quote into a per-id current table and return it.
 
-    The table lives under the shared folder; the merge keeps a stored row
-    unless an incoming one is newer by (fetched_at, landed_at, position).
+    The table lives under the shared folder. It is built in two merges: the
+    cycles before the newest one first, then every quote, so the second merge
+    meets stored rows and keeps each unless an incoming one is newer by
+    (fetched_at, landed_at, position).
     """
     root = run_dir(spark, "current-quotes")
     quotes = read_table(spark, data_dir, "market_quotes")
-    merged = merge_latest(None, quotes)
-    merged.write.mode("errorifexists").parquet(f"{root}/version=1")
-    return spark.read.parquet(f"{root}/version=1").select(*SNAPSHOT_COLUMNS)
+    newest = quotes.select(F.max("fetched_at")).scalar()
+    merge_latest(None, quotes.filter(F.col("fetched_at") < newest)).write.mode(
+        "errorifexists"
+    ).parquet(f"{root}/version=1")
+    stored = spark.read.parquet(f"{root}/version=1")
+    merge_latest(stored, quotes).write.mode("errorifexists").parquet(f"{root}/version=2")
+    return spark.read.parquet(f"{root}/version=2").select(*SNAPSHOT_COLUMNS)
 
 
 # Fetch audits.

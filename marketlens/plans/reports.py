@@ -13,6 +13,7 @@ from marketlens.operators import history as hist
 from marketlens.operators import panels
 from marketlens.operators import snapshot as snap
 from marketlens.operators.movement import asset_returns, peg_watch, rank_movers, universe_churn
+from marketlens.session import run_dir
 from marketlens.sources.tables import current_snapshot, quote_history, read_table
 
 
@@ -263,8 +264,13 @@ def gainers_by_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_cards_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five dashboard cards for every cycle."""
-    return hist.dashboard_cards_history(quote_history(spark, data_dir))
+    """The five dashboard cards for every cycle, stored as one row per cycle
+    under the shared folder and read back."""
+    root = run_dir(spark, "dashboard-cards")
+    hist.dashboard_cards_history(quote_history(spark, data_dir)).write.mode(
+        "errorifexists"
+    ).parquet(root)
+    return spark.read.parquet(root).orderBy("fetched_at")
 
 
 def change_quantiles_by_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
