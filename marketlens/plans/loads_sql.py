@@ -66,10 +66,12 @@ a AS (
          CASE WHEN verdict = 'ok' THEN records WHEN verdict = 'empty' THEN 0 END AS rows_in
   FROM f)
 SELECT x.file_name,
-       coalesce((SELECT y.rows_in FROM a y WHERE y.loaded AND (y.landed_at, y.file_name) < (x.landed_at, x.file_name)
+       coalesce((SELECT y.rows_in FROM a y
+                 WHERE y.loaded AND (y.landed_at, y.file_name) < (x.landed_at, x.file_name)
                  ORDER BY y.landed_at DESC, y.file_name DESC LIMIT 1), 0) AS rows_before,
        x.rows_in,
-       coalesce((SELECT y.rows_in FROM a y WHERE y.loaded AND (y.landed_at, y.file_name) <= (x.landed_at, x.file_name)
+       coalesce((SELECT y.rows_in FROM a y
+                 WHERE y.loaded AND (y.landed_at, y.file_name) <= (x.landed_at, x.file_name)
                  ORDER BY y.landed_at DESC, y.file_name DESC LIMIT 1), 0) AS rows_after,
        x.loaded
 FROM a x"""

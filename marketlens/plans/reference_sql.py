@@ -226,9 +226,10 @@ SELECT count(*) FILTER (WHERE price_change_pct_24h > 0) AS advancers FROM s"""
 CARD_DECLINERS_SQL = SNAPSHOT_PREFIX + """
 SELECT count(*) FILTER (WHERE price_change_pct_24h < 0) AS decliners FROM s"""
 
+_BTC_SHARE = "coalesce(max(market_cap) FILTER (WHERE symbol = 'BTC'), 0.0) / nullif(sum(market_cap), 0) * 100"
+
 CARD_DOMINANCE_SQL = SNAPSHOT_PREFIX + f"""
-SELECT {_r("coalesce(max(market_cap) FILTER (WHERE symbol = 'BTC'), 0.0) / nullif(sum(market_cap), 0) * 100", 1)}
-       AS dominance_pct FROM s"""
+SELECT {_r(_BTC_SHARE, 1)} AS dominance_pct FROM s"""
 
 ROW_COUNT_SQL = "SELECT count(*) AS total_rows FROM market_quotes"
 
@@ -279,8 +280,7 @@ DASHBOARD_CARDS_HISTORY_SQL = HISTORY_PREFIX + "SELECT fetched_at, count(*) AS t
 ) + f""" AS total_market_cap,
        count(*) FILTER (WHERE price_change_pct_24h > 0) AS advancers,
        count(*) FILTER (WHERE price_change_pct_24h < 0) AS decliners,
-       {_r("coalesce(max(market_cap) FILTER (WHERE symbol = 'BTC'), 0.0) / nullif(sum(market_cap), 0) * 100", 1)}
-       AS dominance_pct
+       {_r(_BTC_SHARE, 1)} AS dominance_pct
 FROM q GROUP BY fetched_at ORDER BY fetched_at"""
 
 NORMALIZE_QUOTES_SQL = HISTORY_PREFIX + "SELECT * FROM q"

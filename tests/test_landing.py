@@ -97,9 +97,8 @@ def test_read_landing_array_and_lines_fail_fast(spark, scratch):
     os.makedirs(f"{scratch}/arr", exist_ok=True)
     with open(f"{scratch}/arr/crypto.json", "w") as fh:
         fh.write(good)
-    assert sorted(r["id"] for r in read_landing(spark, f"{scratch}/arr/crypto.json", array=True).collect()) == [
-        "asset-1", "asset-2"
-    ]
+    landed = read_landing(spark, f"{scratch}/arr/crypto.json", array=True)
+    assert sorted(r["id"] for r in landed.collect()) == ["asset-1", "asset-2"]
     with open(f"{scratch}/arr/empty.json", "w") as fh:
         fh.write("[]\n")
     assert read_landing(spark, f"{scratch}/arr/empty.json", array=True).count() == 0
@@ -123,7 +122,8 @@ def test_conform_casts_or_fails(spark):
 
     df = spark.createDataFrame(
         [("a", "A", "x", "2.5", "3.0", "2026-03-05 00:00:05")],
-        "id string, symbol string, name string, current_price string, market_cap_rank string, fetched_at string",
+        "id string, symbol string, name string, current_price string, market_cap_rank string, "
+        "fetched_at string",
     )
     row = conform(df).first()
     assert row["current_price"] == 2.5 and row["market_cap_rank"] == 3

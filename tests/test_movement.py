@@ -57,5 +57,8 @@ def test_rank_movers_and_churn(spark):
     ])
     moves = [(r["symbol"], r["rank_before"], r["rank_now"], r["change"]) for r in rank_movers(h).collect()]
     assert moves == [("C", 3, 1, 2), ("A", 1, 2, -1)]
-    churn = [(r["fetched_at"], r["assets"], r["entered"], r["left"]) for r in universe_churn(h, n=2).collect()]
+    churn = [
+        (r["fetched_at"], r["assets"], r["entered"], r["left"])
+        for r in universe_churn(h, n=2).collect()
+    ]
     assert churn == [(C2, 2, 0, 0), (C3, 2, 1, 1)]

@@ -47,7 +47,8 @@ def test_latest_cycle_from_partition_folders(spark, scratch):
     c1 = dt.datetime(2026, 1, 1, 23, 50)
     c2 = dt.datetime(2026, 1, 2, 0, 0)
     c3 = dt.datetime(2026, 1, 2, 9, 10)
-    write_history(rows(spark, c1, [1]).unionByName(rows(spark, c3, [1, 2])).unionByName(rows(spark, c2, [3])), root)
+    batch = rows(spark, c1, [1]).unionByName(rows(spark, c3, [1, 2])).unionByName(rows(spark, c2, [3]))
+    write_history(batch, root)
     got = read_latest_cycle(spark, root)
     assert sorted(r["id"] for r in got.collect()) == ["a1", "a2"]
     assert {r["fetched_at"] for r in got.collect()} == {c3}
