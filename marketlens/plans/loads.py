@@ -340,19 +340,19 @@ def read_landed_records(spark: SparkSession, landing_root: str, cycle: str | Non
     )
 
 
-def fetch_and_load_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_scheduled_cycles(
+    spark: SparkSession, requests: DataFrame, quotes: DataFrame, base: str
+) -> DataFrame:
     """Scheduled run over every cycle: land, then load the snapshot.
 
     Cycles run in cycle_at order; a cycle loads only if it landed, and each
     load replaces the snapshot whole, so the table ends with the newest
-    landed cycle. The per-cycle load audit is stored with the table, and the
-    landing folders this run created are removed once the load committed.
+    landed cycle. The per-cycle load audit (rows before, incoming, after) is
+    stored in ``<base>/load_audit``, and the landing folders this run created
+    are removed once the load committed. Returns the snapshot table.
     """
     use_utc(spark)
-    base = run_dir(spark, "scheduled")
     landing, table = f"{base}/landing", f"{base}/snapshot"
-    requests = read_table(spark, data_dir, "fetch_requests")
-    quotes = read_table(spark, data_dir, "market_quotes")
     landed = land_cycles(requests, quotes, landing)
 
     records = read_landed_records(spark, landing)
@@ -378,6 +378,16 @@ def fetch_and_load_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, table)
 
 
+def fetch_and_load_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot left after landing and loading every cycle in schedule order."""
+    return run_scheduled_cycles(
+        spark,
+        read_table(spark, data_dir, "fetch_requests"),
+        read_table(spark, data_dir, "market_quotes"),
+        run_dir(spark, "scheduled"),
+    )
+
+
 def refresh_dashboard_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the twelve dashboard datasets for every cycle of the history and
     return how many rows each dataset holds per cycle."""

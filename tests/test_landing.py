@@ -190,3 +190,24 @@ def test_load_landing_file_keeps_snapshot_on_failure(spark, scratch):
     assert read_snapshot(spark, table).count() == 3
     assert load_landing_file(spark, empty, table, array=True) == 0
     assert read_snapshot(spark, table).count() == 0
+
+
+def test_scheduled_run_audits_loads_and_removes_its_landing(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from marketlens.plans.loads import run_scheduled_cycles
+    from marketlens.sinks import storage
+    from marketlens.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    requests = read_table(spark, folder, "fetch_requests")
+    quotes = read_table(spark, folder, "market_quotes")
+    snap = run_scheduled_cycles(spark, requests, quotes, scratch)
+    assert not storage.exists(spark, f"{scratch}/landing")
+    audit = spark.read.parquet(f"{scratch}/load_audit").orderBy("cycle_at").collect()
+    assert audit and audit[0]["rows_before"] == 0
+    for prev, cur in zip(audit, audit[1:]):
+        assert cur["rows_before"] == prev["rows_after"]
+    assert snap.count() == audit[-1]["rows_after"]
+    assert snap.select(F.countDistinct("fetched_at")).first()[0] >= 1
