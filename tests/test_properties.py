@@ -50,3 +50,20 @@ def test_buckets_and_breadth_partition_every_cycle(spark):
     )
     assert joined.count() == rows.count()
     assert bad.count() == 0
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.integers(0, 10**16).map(float), st.just(2.5e12), st.just(0.0)),
+                min_size=1, max_size=200))
+def test_card_text_matches_plain_rendering(spark, totals):
+    from marketlens.functions.exprs import trillions_text
+
+    df = spark.createDataFrame([(t,) for t in totals], "t double")
+    got = [r[0] for r in df.select(trillions_text("t")).collect()]
+    con = duckdb.connect()
+    want = []
+    for t in totals:
+        rounded = con.execute("SELECT round_even(?::DOUBLE / 1e12 * 1e2, 0) / 1e2 + 0.0", [t]).fetchone()[0]
+        text = f"{rounded:.2f}".rstrip("0").rstrip(".")
+        want.append(f"${text}T")
+    assert got == want
