@@ -37,13 +37,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     return documents.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"]).select("label", "text")
 
 
-def collect_features(sample: DataFrame, extract: Extract, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Labels, row bounds, buckets and counts of a bounded sample, extracted in the tasks."""
+def collect_features(sample: DataFrame, extract: Extract, bits: int, counted: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Labels, row bounds, buckets and (unless not ``counted``) counts of a bounded sample, extracted in the tasks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text", SLICE_BYTES):
             bounds, buckets, counts = sparse_rows(texts, extract, bits)
             cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("label"), cut(buckets), cut(counts)], ["label", "buckets", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column("label"), cut(buckets), cut(counts if counted else counts[:0])], ["label", "buckets", "counts"])
 
     rows = sample.mapInArrow(run, "label int, buckets binary, counts binary").collect()
     rows.sort(key=lambda r: (r.buckets, r.counts, r.label))  # training does not depend on the order of tasks

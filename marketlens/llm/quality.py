@@ -61,7 +61,7 @@ def unit_length(bounds: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return values / np.repeat(length, np.diff(bounds))
 
 
-def quality_scores(documents: DataFrame, labels: DataFrame, label: str = "quality", training_rows: int = 8000, passes: int = 4) -> DataFrame:
+def quality_scores(documents: DataFrame, labels: DataFrame, label: str = "quality", training_rows: int = 4000, passes: int = 4) -> DataFrame:
     """``(doc_id, text, score)`` for every row; the score is the probability of label 1.
 
     The model learns from at most ``training_rows`` rows of ``labels(doc_id, label)``,

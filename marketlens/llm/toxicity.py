@@ -109,23 +109,23 @@ def severity_grades(sample: DataFrame, least_texts: int = 5, steps: tuple[int, .
     return rows.join(hits, "row", "left").select(F.when(F.col("label") == 1, reached).otherwise(0).alias("label"), "text")
 
 
-def toxicity_scores(documents: DataFrame, labels: DataFrame, label: str = "toxic", training_rows: int = 12_000,
+def toxicity_scores(documents: DataFrame, labels: DataFrame, label: str = "toxic", training_rows: int = 6000,
                     learn_from: DataFrame | None = None) -> DataFrame:
     """``(doc_id, text, severity, probability, toxic)`` for every row of ``documents(doc_id, text)``.
 
     ``severity`` is the expected grade, ``probability`` that of any grade above
-    0, and ``toxic`` whether it is at least one half. The model learns from at
+    0, and ``toxic`` whether it is over one half. The model learns from at
     most ``training_rows`` rows of ``labels``, chosen by the hash of their id,
     with the texts of ``learn_from`` (by default ``documents`` itself).
     A null or empty text has no feature and gets the usual grade of such a text.
     Repeated rows stay; other columns are ignored.
     """
     sample = severity_grades(labelled_sample(documents if learn_from is None else learn_from, labels, label, training_rows))
-    grades, bounds, buckets, _ = collect_features(sample, words_and_stems, BITS)
+    grades, bounds, buckets, _ = collect_features(sample, words_and_stems, BITS, counted=False)
     shared = documents.sparkSession.sparkContext.broadcast(fit(grades, bounds, buckets))
 
     def score(bounds: np.ndarray, buckets: np.ndarray, _counts: np.ndarray) -> list[np.ndarray]:
         reach = shared.value.reach(bounds, buckets)
-        return [reach.sum(axis=1), reach[:, 0], reach[:, 0] >= 0.5]
+        return [reach.sum(axis=1), reach[:, 0], reach[:, 0] > 0.5]
 
     return score_texts(documents, words_and_stems, BITS, {"severity": "double", "probability": "double", "toxic": "boolean"}, score)
