@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.session import shared_dir
 
 
-def connected_components(links: DataFrame, rounds_per_checkpoint: int = 2) -> DataFrame:
+def connected_components(links: DataFrame, rounds_per_checkpoint: int = 1) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; the component is its least node.
 
     Each round first points every larger neighbour of a node at the node's

@@ -70,8 +70,8 @@ def fit(grades: np.ndarray, bounds: np.ndarray, buckets: np.ndarray, rounds: int
     top = max(int(grades.max(initial=0)), 1)
     share = np.array([(np.sum(grades > k) + 0.5) / (len(grades) + 1) for k in range(top)])
     model = Severity(np.zeros(1 << BITS), np.log(share / (1 - share)))
-    rows = np.repeat(np.arange(len(grades)), np.diff(bounds))
-    kept = telling(grades[rows] > 0, buckets, least_evidence)[buckets]
+    rows = np.repeat(np.arange(len(grades), dtype=np.int32), np.diff(bounds))
+    kept = telling(np.repeat(grades > 0, np.diff(bounds)), buckets, least_evidence)[buckets]
     rows, buckets = rows[kept], buckets[kept]
     bounds = np.searchsorted(rows, np.arange(len(grades) + 1))
     seen, seen_offsets = np.full(1 << BITS, 1e-8), np.full(top, 1e-8)
