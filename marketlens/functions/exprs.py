@@ -93,3 +93,13 @@ def trillions_text(total_cap: ColumnOrName) -> Column:
     """
     t = round_half_even(_col(total_cap) / F.lit(1e12), 2)
     return F.concat(F.lit("$"), plain_decimal(t, 2), F.lit("T"))
+
+
+#: A decimal number as text; other forms that a cast accepts (``2.5d``, ``NaN``) are no numbers here.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def number(text: Column) -> Column:
+    """``text`` as a finite double, or NULL."""
+    value = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)

@@ -3,7 +3,8 @@ price returns, and pegged assets that moved.
 
 Consecutive cycles are paired through a one-row-per-cycle table that carries
 each cycle's predecessor, and assets are matched by an equi-join on
-(cycle, id). No window runs over an asset's whole history, so an asset quoted
+(cycle, id). Rows without an id belong to no asset and must be left out by the
+caller; repeats of an asset in one cycle fold into one row. No window runs over an asset's whole history, so an asset quoted
 in every cycle does not pull its rows into one task.
 """
 
@@ -62,33 +63,21 @@ def universe_churn(history: DataFrame, n: int = 250) -> DataFrame:
     """Per cycle: assets in the top ``n`` by cap, and how many entered or
     left that set since the previous cycle (the first cycle has no previous
     one, so nothing entered or left)."""
-    members = top_universe(history, n).select("fetched_at", "id").distinct()
+    assets = history.groupBy("fetched_at", "id").agg(F.max("market_cap").alias("market_cap"))
     pairs = previous_cycles(history)
-    current = members.join(pairs, "fetched_at")
-    prior = members.select(F.col("fetched_at").alias("previous_at"), "id", F.lit(True).alias("_was"))
-    entered = (
-        current.filter(F.col("previous_at").isNotNull())
-        .join(prior, ["previous_at", "id"], "left_anti")
-        .groupBy("fetched_at").agg(F.count("*").alias("entered"))
-    )
-    nxt = pairs.filter(F.col("previous_at").isNotNull()).select(
-        F.col("previous_at").alias("fetched_at"), F.col("fetched_at").alias("next_at")
-    )
-    later = members.select(F.col("fetched_at").alias("next_at"), "id")
-    left = (
-        members.join(nxt, "fetched_at")
-        .join(later, ["next_at", "id"], "left_anti")
-        .groupBy("next_at").agg(F.count("*").alias("left"))
-        .withColumnRenamed("next_at", "fetched_at")
-    )
-    sizes = members.groupBy("fetched_at").agg(F.count("*").alias("assets"))
+    members = top_universe(assets, n).select("fetched_at", "id")
+    now = members.withColumn("is_in", F.lit(True))
+    before = members.join(
+        pairs.select(F.col("previous_at").alias("fetched_at"), F.col("fetched_at").alias("next_at")), "fetched_at"
+    ).select(F.col("next_at").alias("fetched_at"), "id", F.lit(True).alias("was_in"))
     return (
-        sizes.join(entered, "fetched_at", "left")
-        .join(left, "fetched_at", "left")
-        .select(
-            "fetched_at", "assets",
-            F.coalesce("entered", F.lit(0)).cast("long").alias("entered"),
-            F.coalesce("left", F.lit(0)).cast("long").alias("left"),
+        now.join(before, ["fetched_at", "id"], "full")
+        .join(pairs, "fetched_at")
+        .groupBy("fetched_at")
+        .agg(
+            F.count("is_in").alias("assets"),
+            F.count_if(F.col("was_in").isNull() & F.col("previous_at").isNotNull()).alias("entered"),
+            F.count_if(F.col("is_in").isNull()).alias("left"),
         )
         .orderBy("fetched_at")
     )
@@ -124,12 +113,16 @@ def asset_returns(history: DataFrame) -> DataFrame:
 def peg_watch(history: DataFrame, target: float = 1.0, band_pct: float = 1.0) -> DataFrame:
     """Per cycle, assets priced within ``band_pct`` percent of ``target`` whose
     24h range exceeds ``band_pct`` percent of the low: pegged assets that
-    moved more than a peg should."""
+    moved more than a peg should. An asset quoted twice in a cycle counts with
+    the row of its largest cap."""
+    assets = history.groupBy("fetched_at", "id").agg(
+        F.max(F.struct("market_cap", "current_price", "symbol", "name", "high_24h", "low_24h")).alias("best")
+    ).select("fetched_at", "id", "best.*")
     price, high, low = F.col("current_price"), F.col("high_24h"), F.col("low_24h")
     near = F.abs(price - target) <= target * band_pct / 100.0
     range_pct = (high - low) / low * 100.0
     return (
-        history.filter(near & (low > 0) & (range_pct > band_pct))
+        assets.filter(near & (low > 0) & (range_pct > band_pct))
         .select(
             "fetched_at", "id", "symbol", "name", r(price, 4).alias("price"),
             r(range_pct, 2).alias("range_pct"),

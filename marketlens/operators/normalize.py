@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions.exprs import number
 from marketlens.schema import RAW_KEY_FOR, SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS
 
 UNKNOWN = "unknown"
@@ -150,7 +151,7 @@ def conform(df: DataFrame) -> DataFrame:
         if isinstance(dtype, T.StringType):
             value = src.cast("string")
         elif isinstance(dtype, T.LongType):
-            value = src.try_cast("double").try_cast("long")
+            value = _number(df, name, src).try_cast("long")
         elif isinstance(dtype, T.TimestampType):
             text = src.cast("string")
             value = F.coalesce(
@@ -158,7 +159,7 @@ def conform(df: DataFrame) -> DataFrame:
                 F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX")),
             )
         else:
-            value = src.try_cast("double")
+            value = _number(df, name, src)
         checked = F.when(
             src.isNotNull() & value.isNull(),
             F.raise_error(F.concat(F.lit(f"{name} does not cast: "), src.cast("string"))),
@@ -167,6 +168,12 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _number(df: DataFrame, name: str, value: Column) -> Column:
+    """A numeric column as double; text only if it is a plain decimal number."""
+    field = next((f for f in df.schema.fields if f.name == name), None)
+    return number(value) if field is not None and isinstance(field.dataType, T.StringType) else value.try_cast("double")
+
+
 def _is_timestamp(df: DataFrame, name: str) -> bool:
     field = next((f for f in df.schema.fields if f.name == name), None)
     return field is not None and isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType))

@@ -8,6 +8,7 @@ state, and returns the resulting DataFrame.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from marketlens.operators.normalize import (
 )
 from marketlens.operators.sequence import carry_forward
 from marketlens.operators.snapshot import load_preview
-from marketlens.schema import SNAPSHOT_COLUMNS
+from marketlens.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from marketlens.session import run_dir, use_utc
 from marketlens.sinks import storage
 from marketlens.sinks.dashboard import refresh_panels, stored_panel_rows
@@ -323,8 +324,11 @@ def read_landed_records(spark: SparkSession, landing_root: str, cycle: str | Non
     cycle folder (``cycle``) each came from.
 
     The root is listed once and its ``cycle=`` folders become a partition
-    column, so asking for one ``cycle`` reads that folder only.
+    column, so asking for one ``cycle`` reads that folder only. These files
+    were written by this library, so a line that does not conform fails the read.
     """
+    if not any(name.startswith("cycle=") for name in storage.list_names(spark, landing_root)):
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA).withColumn("cycle", F.lit(None).cast("string"))
     files = spark.read.text(landing_root)
     if cycle is not None:
         files = files.filter(F.col("cycle") == cycle)
@@ -335,7 +339,9 @@ def read_landed_records(spark: SparkSession, landing_root: str, cycle: str | Non
         "cycle",
     )
     parsed = parse_landed_lines(lines)
-    return parsed.filter(F.col("line_state") == "record").select(
+    unreadable = F.raise_error(F.concat(F.lit("landed line does not conform: "), F.col("file_name"))).cast("boolean")
+    state = F.col("line_state")
+    return parsed.filter(F.when(state == "bad", unreadable).otherwise(state == "record")).select(
         *SNAPSHOT_COLUMNS, F.col("cycle").cast("string").alias("cycle")
     )
 
@@ -401,16 +407,22 @@ def fetch_cycle(
     spark: SparkSession,
     url: str,
     landing_root: str,
-    fetched_at,
+    fetched_at: datetime | None = None,
     pages: int = 1,
     per_page: int = 250,
     transport=None,
 ) -> None:
     """Fetch one cycle from the market API and land it.
 
-    Every row gets the same stamp ``fetched_at`` (whole UTC second). The read
-    fails as a whole if any page fails, so nothing of a failed cycle lands.
+    Every row gets the same stamp ``fetched_at`` (whole UTC second), by default
+    the time when all pages had arrived. The read fails as a whole if any page
+    fails or holds a value that is no number, so nothing of a failed cycle lands.
     """
     use_utc(spark)
-    raw = read_market_pages(spark, url, pages, per_page, transport=transport or http_transport)
-    write_landing(normalize_quotes(stamp_cycle(raw, fetched_at)), landing_root)
+    raw = read_market_pages(spark, url, pages, per_page, transport=transport or http_transport).persist()
+    try:
+        raw.count()
+        stamp = fetched_at or datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
+        write_landing(normalize_quotes(stamp_cycle(raw, stamp)), landing_root)
+    finally:
+        raw.unpersist()

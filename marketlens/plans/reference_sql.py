@@ -285,7 +285,10 @@ FROM q GROUP BY fetched_at ORDER BY fetched_at"""
 
 NORMALIZE_QUOTES_SQL = HISTORY_PREFIX + "SELECT * FROM q"
 
-RANK_MOVERS_SQL = HISTORY_PREFIX + """,
+#: Only rows that name their asset.
+ASSET_PREFIX = HISTORY_PREFIX.replace("FROM market_quotes)", "FROM market_quotes WHERE id IS NOT NULL)")
+
+RANK_MOVERS_SQL = ASSET_PREFIX + """,
 stamps AS (SELECT DISTINCT fetched_at FROM q),
 last2 AS (SELECT fetched_at, row_number() OVER (ORDER BY fetched_at DESC) AS k FROM stamps),
 best AS (
@@ -300,9 +303,9 @@ SELECT symbol, name, rank_before, rank_now, rank_before - rank_now AS change
 FROM now JOIN prev USING (id) WHERE rank_before <> rank_now
 ORDER BY abs(rank_before - rank_now) DESC, id LIMIT 10"""
 
-UNIVERSE_CHURN_SQL = HISTORY_PREFIX + """,
+UNIVERSE_CHURN_SQL = ASSET_PREFIX + """,
 m AS (
-  SELECT DISTINCT fetched_at, id FROM q
+  SELECT fetched_at, id FROM (SELECT fetched_at, id, max(market_cap) AS market_cap FROM q GROUP BY ALL)
   QUALIFY row_number() OVER (PARTITION BY fetched_at ORDER BY market_cap DESC, id) <= 250),
 c AS (SELECT fetched_at, lag(fetched_at) OVER (ORDER BY fetched_at) AS prev_at
       FROM (SELECT DISTINCT fetched_at FROM q))
@@ -314,7 +317,7 @@ SELECT c.fetched_at,
             AND p.id NOT IN (SELECT id FROM m x WHERE x.fetched_at = c.fetched_at)) END AS "left"
 FROM c ORDER BY c.fetched_at"""
 
-ASSET_RETURNS_SQL = HISTORY_PREFIX + f""",
+ASSET_RETURNS_SQL = ASSET_PREFIX + f""",
 p AS (
   SELECT fetched_at, id,
          arg_max(struct_pack(s := symbol, n := name, p := current_price),
@@ -328,8 +331,11 @@ SELECT now.fetched_at, now.id, now.b.s AS symbol, now.b.n AS name, prev.b.p AS p
 FROM p now JOIN c ON now.fetched_at = c.fetched_at
 JOIN p prev ON prev.fetched_at = c.previous_at AND prev.id = now.id"""
 
-PEG_WATCH_SQL = HISTORY_PREFIX + f"""
+PEG_WATCH_SQL = ASSET_PREFIX + f""",
+a AS (
+  SELECT fetched_at, id, unnest(max(struct_pack(market_cap, current_price, symbol, name, high_24h, low_24h)))
+  FROM q GROUP BY fetched_at, id)
 SELECT fetched_at, id, symbol, name, {_r("current_price", 4)} AS price,
        {_r("(high_24h - low_24h) / low_24h * 100", 2)} AS range_pct
-FROM q WHERE abs(current_price - 1.0) <= 0.01 AND low_24h > 0
+FROM a WHERE abs(current_price - 1.0) <= 0.01 AND low_24h > 0
   AND (high_24h - low_24h) / low_24h * 100 > 1.0"""

@@ -14,7 +14,7 @@ from marketlens.operators import panels
 from marketlens.operators import snapshot as snap
 from marketlens.operators.movement import asset_returns, peg_watch, rank_movers, universe_churn
 from marketlens.session import run_dir
-from marketlens.sources.tables import current_snapshot, quote_history, read_table
+from marketlens.sources.tables import asset_history, current_snapshot, quote_history, read_table
 
 
 # Snapshot rankings and aggregates.
@@ -287,22 +287,22 @@ def approx_asset_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_movers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest reported-rank changes between the two newest cycles."""
-    return rank_movers(quote_history(spark, data_dir))
+    return rank_movers(asset_history(spark, data_dir))
 
 
 def universe_churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cycle, assets entering and leaving the top 250 by cap."""
-    return universe_churn(quote_history(spark, data_dir))
+    return universe_churn(asset_history(spark, data_dir))
 
 
 def asset_returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cycle, each asset's price change since the previous cycle."""
-    return asset_returns(quote_history(spark, data_dir))
+    return asset_returns(asset_history(spark, data_dir))
 
 
 def peg_watch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cycle, dollar-priced assets whose 24h range exceeds 1% of the low."""
-    return peg_watch(quote_history(spark, data_dir))
+    return peg_watch(asset_history(spark, data_dir))
 
 
 def volatility_history_report(spark: SparkSession, data_dir: str) -> DataFrame:

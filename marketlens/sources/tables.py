@@ -18,6 +18,11 @@ def quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_quotes(read_table(spark, data_dir, "market_quotes"))
 
 
+def asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote rows that name their asset, normalised; without an id a row belongs to none."""
+    return normalize_quotes(read_table(spark, data_dir, "market_quotes").filter("id is not null"))
+
+
 def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest cycle of the normalised quote history."""
     return latest_snapshot(quote_history(spark, data_dir))

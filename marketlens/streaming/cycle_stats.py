@@ -55,14 +55,13 @@ def start_cycle_stats(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
-    max_file_age: str | None = None,
+    max_file_age: str = "36500d",
 ) -> StreamingQuery:
     """Start the per-cycle statistics stream over Parquet quote files."""
     reader = spark.readStream.schema(quote_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
+    reader = reader.option("maxFileAge", max_file_age)
     stats = cycle_stats(normalize_quotes(reader.parquet(source)))
     written: set[int] = set()
 
