@@ -211,3 +211,22 @@ def test_scheduled_run_audits_loads_and_removes_its_landing(spark, scratch):
         assert cur["rows_before"] == prev["rows_after"]
     assert snap.count() == audit[-1]["rows_after"]
     assert snap.select(F.countDistinct("fetched_at")).first()[0] >= 1
+
+
+def test_a_line_is_one_object_with_plain_numbers(spark):
+    """Made-up lines, most of them deliberately damaged."""
+    import json
+
+    from marketlens.schema import SNAPSHOT_COLUMNS
+    from marketlens.sources.landing import parse_landed_lines
+
+    good = {c: "1" for c in SNAPSHOT_COLUMNS} | {"fetched_at": "2026-03-02 00:00:00"}
+    line = lambda **other: json.dumps(good | other)
+    cases = [
+        (line(), "record"), (line(ath="2.5"), "record"), (line(ath="1e9"), "record"), (line(market_cap_rank=2.9), "record"),
+        (line() + " garbage", "bad"), (line() + line(), "bad"), (line(ath="2.5d"), "bad"), (line(ath="NaN"), "bad"),
+        (line(ath="Infinity"), "bad"), (line(ath="1e999"), "bad"), (line()[:-5], "bad"), ("[]", "empty"),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "n int, line string")
+    got = {r.n: r.line_state for r in parse_landed_lines(rows).select("n", "line_state").collect()}
+    assert got == {i: state for i, (_, state) in enumerate(cases)}

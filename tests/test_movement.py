@@ -62,3 +62,12 @@ def test_rank_movers_and_churn(spark):
         for r in universe_churn(h, n=2).collect()
     ]
     assert churn == [(C2, 2, 0, 0), (C3, 2, 1, 1)]
+
+
+def test_churn_ranks_assets_not_rows(spark):
+    h = history(spark, [
+        row(C2, "a", 1.0, 300.0, 1), row(C2, "a", 1.0, 299.0, 1), row(C2, "b", 1.0, 200.0, 2),
+        row(C3, "a", 1.0, 300.0, 1), row(C3, "c", 1.0, 250.0, 2), row(C3, "c", 1.0, 249.0, 2), row(C3, "b", 1.0, 200.0, 3),
+    ])
+    got = [(r["fetched_at"], r["assets"], r["entered"], r["left"]) for r in universe_churn(h, n=2).collect()]
+    assert got == [(C2, 2, 0, 0), (C3, 2, 1, 1)]
