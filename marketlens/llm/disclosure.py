@@ -57,7 +57,7 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 def personal_data(text: str) -> list[Span]:
     """Spans ``(kind, start, end)`` of code points, by kind and then in order; kinds may overlap."""
     spans: list[Span] = [("email", a, b) for a, b in emails(text)]
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = DIGITS.sub("", m[0])
         if 13 <= len(digits) <= 19 and luhn(digits):

@@ -26,6 +26,11 @@ def test_spans_equal_the_plain_patterns(text):
     assert personal_data(text) == plain_spans(text)
 
 
+def test_very_long_runs_of_zeros_are_numbers_too():
+    text = "0" * 5000 + "9.2.3.4 " + "0" * 5000 + "999.2.3.4"
+    assert [s for s in personal_data(text) if s[0] == "ip"] == [("ip", 0, 5007)]
+
+
 def test_luhn():
     assert luhn("4111111111111111") and not luhn("4111111111111112")
 
