@@ -24,6 +24,9 @@ from marketlens.session import shared_dir
 #: How the byte-level vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts that the vocabulary keeps as one token wherever they stand, with their ids.
+MARKERS = {"<|endoftext|>": 50256}
+
 
 class Encoder(dict):
     """Token ids of texts as little-endian 32-bit numbers, with the ids of frequent words kept.
@@ -35,11 +38,11 @@ class Encoder(dict):
 
     def __init__(self, ranks: bytes, most: int = 300_000):
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.of = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+        self.of = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=MARKERS)
         self.most = most
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.of.encode_ordinary(text), dtype="<u4").tobytes()
+        return np.array(self.of.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
