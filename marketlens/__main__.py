@@ -3,10 +3,15 @@
     python -m marketlens list
     python -m marketlens top_market_cap /data/market --show 10
     python -m marketlens breadth_history /data/market --out /data/out/breadth
+    python -m marketlens ingest '/data/landing/*/*.json' --out /data/market --once
 
 A job is any ``*_report`` or ``*_job`` function of ``marketlens.plans``,
 named without its suffix. ``--out`` writes the result as Parquet; otherwise
 the first ``--show`` rows are printed.
+
+``ingest`` loads landed files into the history, snapshot and dashboard tables
+under ``--out``: every ten minutes until stopped, or with ``--once`` what has
+landed so far. Started again with the same ``--out``, it goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -16,7 +21,8 @@ import sys
 from collections.abc import Callable
 
 from marketlens.plans import loads, reports
-from marketlens.session import local_session
+from marketlens.session import local_session, use_utc
+from marketlens.streaming.ingest import IngestPaths, start_ingest
 
 
 def jobs() -> dict[str, Callable]:
@@ -32,10 +38,11 @@ def jobs() -> dict[str, Callable]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="job name, or 'list'")
-    parser.add_argument("data_dir", nargs="?", help="folder holding the Parquet tables")
+    parser.add_argument("data_dir", nargs="?", help="folder holding the Parquet tables, or the landed files' pattern")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--cores", default="*", help="local cores when no cluster is configured")
+    parser.add_argument("--once", action="store_true", help="ingest what has landed, then stop")
     args = parser.parse_args(argv)
     known = jobs()
     if args.job == "list":
@@ -43,6 +50,14 @@ def main(argv: list[str] | None = None) -> int:
             first = (fn.__doc__ or "").strip().split("\n")[0]
             print(f"{name:28s} {first}")
         return 0
+    if args.job == "ingest":
+        if not args.data_dir or not args.out:
+            parser.error("ingest needs the pattern of the landed files and --out")
+        spark = local_session(args.cores)
+        use_utc(spark)
+        paths = IngestPaths.under(args.out, with_panels=True)
+        start_ingest(spark, args.data_dir, paths, available_now=args.once).awaitTermination()
+        return 0
     if args.job not in known or not args.data_dir:
         parser.error(f"unknown job or missing data_dir; try 'list' ({len(known)} jobs)")
     spark = local_session(args.cores)

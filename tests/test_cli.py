@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from marketlens.__main__ import jobs, main
+from marketlens.sinks.dashboard import shown_entries
+from marketlens.sinks.tables import read_snapshot
 from tests.conftest import data_dir
+from tests.test_streaming import landing_case
 
 
 def test_list_and_run(spark, scratch, capsys):
@@ -14,3 +17,12 @@ def test_list_and_run(spark, scratch, capsys):
     out = f"{scratch}/top"
     assert main(["top_market_cap", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_ingest_from_the_command_line(spark, scratch):
+    landing_case(f"{scratch}/landing")
+    for _ in range(2):  # the second run finds nothing new
+        assert main(["ingest", f"{scratch}/landing/*/*.json", "--out", f"{scratch}/market", "--once"]) == 0
+    assert read_snapshot(spark, f"{scratch}/market/snapshot").count() == 3
+    shown = {r.dataset: r.value for r in shown_entries(spark, f"{scratch}/market/panels").filter("item is null").collect()}
+    assert len(shown) == 5 and shown["card_assets"] == 3
