@@ -4,12 +4,13 @@ A key counted ``c`` times has level ``1 + floor(log2(c))`` and is entered once
 for every level up to its own; a lookup probes level after level until one is
 missing. Keys are dealt into segments by their leading bits, so that Spark
 builds each segment in its own group and the filter's size never depends on
-the data. A segment that would get too full leaves out its lowest levels.
+the data. A segment that would get too full leaves out its lowest levels;
+``build_filter_and_rest`` returns the counts left out as a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,6 +64,11 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class CountFilter:
     bits: np.ndarray  # one row of bytes per segment
     left_out: int  # total count of the keys that did not fit
+    partial: np.ndarray  # whether a segment left keys out
+
+    def may_lack(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key could have been left out."""
+        return self.partial[keys >> np.uint64(65 - len(self.partial).bit_length())]
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key; 0 if it was not entered."""
@@ -94,6 +100,23 @@ def build_filter(packed: DataFrame, megabytes: int, segments: int = 256,
     ``keep_all`` a full segment takes every key anyway: more absent keys then
     look present, but no entered key is missed.
     """
+    return _collected(_segments(packed, megabytes, segments, level, keep_all), megabytes, segments)
+
+
+def build_filter_and_rest(packed: DataFrame, megabytes: int, segments: int = 256) -> tuple[CountFilter, DataFrame]:
+    """A filter of counts, and ``(key, n)`` for the keys that it had no room for."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(keys, np.int64)), pa.array(np.frombuffer(counts, np.int64))], ["key", "n"])
+
+    built = _segments(packed, megabytes, segments).checkpoint()
+    return _collected(built, megabytes, segments), built.select("keys", "counts").mapInArrow(run, "key long, n long")
+
+
+def _segments(packed: DataFrame, megabytes: int, segments: int,
+              level: Callable[[np.ndarray], np.ndarray] = count_level, keep_all: bool = False) -> DataFrame:
+    """The bits of each segment, with the keys left out and their counts."""
     width = megabytes * 2**20 // segments
 
     def run(table: pa.Table) -> pa.Table:
@@ -108,13 +131,18 @@ def build_filter(packed: DataFrame, megabytes: int, segments: int = 256,
         own = levels[levels >= least]
         for number in range(1, int(own.max(initial=0)) + 1):
             bits[probe_bits(entered[own >= number], number, width * 8).reshape(-1)] = True
-        left = int(counts[(levels > 0) & (levels < least)].sum())
+        out = (levels > 0) & (levels < least)
         return pa.table({"segment": table["segment"].slice(0, 1), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary()),
-                         "left_out": pa.array([left], pa.int64())})
+                         "left_out": pa.array([int(counts[out].sum())], pa.int64()), "keys": pa.array([keys[out].tobytes()], pa.binary()),
+                         "counts": pa.array([counts[out].astype(np.int64).tobytes()], pa.binary())})
+
+    return packed.groupBy("segment").applyInArrow(run, "segment int, bits binary, left_out long, keys binary, counts binary")
+
 
-    result = CountFilter(np.zeros((segments, width), dtype=np.uint8), 0)
-    built = packed.groupBy("segment").applyInArrow(run, "segment int, bits binary, left_out long")
-    for row in built.collect():
+def _collected(built: DataFrame, megabytes: int, segments: int) -> CountFilter:
+    result = CountFilter(np.zeros((segments, megabytes * 2**20 // segments), dtype=np.uint8), 0, np.zeros(segments, dtype=bool))
+    for row in built.select("segment", "bits", "left_out").collect():
         result.bits[row.segment] = np.frombuffer(row.bits, dtype=np.uint8)
         result.left_out += row.left_out
+        result.partial[row.segment] = row.left_out > 0
     return result
