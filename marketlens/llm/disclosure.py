@@ -11,6 +11,7 @@ threshold are removed with it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.bloom import PACKED, add_up, build_filter, pack
-from marketlens.llm.words import character_classes, signed, slices, split_words, texts_of
+from marketlens.llm.bloom import PACKED, build_filter, pack
+from marketlens.llm.words import slices, split_words, texts_of
 from marketlens.session import shared_dir
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -30,8 +31,6 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[^0-9]+")
 TERM = re.compile(r"[^\W\d_]+")
-#: The same words by bytes: runs of ASCII letters and non-ASCII characters.
-TERMS = character_classes(bytes(b for b in range(128) if not chr(b).isalpha()), rest=1)
 SEGMENTS = 64
 
 Span = tuple[str, int, int]
@@ -79,7 +78,7 @@ def terms_near(text: str, spans: list[Span], reach: int, most: int = 400) -> Ite
 
 
 def _mentions(texts: DataFrame, reach: int) -> DataFrame:
-    """Terms near personal data, with the text's ``row`` key and a hash of the term's bytes."""
+    """Terms near personal data, with the text's ``row`` key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -87,37 +86,37 @@ def _mentions(texts: DataFrame, reach: int) -> DataFrame:
                 line = text.decode()
                 found += [(row, *x) for x in terms_near(line, spans, reach)] if (spans := personal_data(line)) else []
             rows, entities, terms, starts, ends = zip(*found) if found else ((),) * 5
-            words = split_words([t.encode() for t in terms], TERMS)
-            whole = words.counts() == 1
-            hashes = np.zeros(len(terms), np.uint64)
-            hashes[whole] = words.hashes[words.first[:-1][whole]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows, pa.int64()), pa.array(entities, pa.string()), pa.array(signed(hashes)), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
+                [pa.array(rows, pa.int64()), pa.array(entities, pa.string()), pa.array(terms, pa.string()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
                 ["row", "entity", "term", "start", "end"])
 
-    return texts.select("row", "text").mapInArrow(run, "row long, entity string, term long, start int, end int")
+    return texts.select("row", "text").mapInArrow(run, "row long, entity string, term string, start int, end int")
+
+
+def term_hashes(terms: list[str]) -> np.ndarray:
+    return split_words([" ".join(terms).encode()], lower=False).hashes
 
 
 def _texts_with(texts: DataFrame, terms: DataFrame, filter_mb: int) -> DataFrame:
     """``(term, n)``: how many texts hold each of the terms; a filter of fixed size skips other words."""
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = np.unique(batch.column("term").to_numpy().view(np.uint64))
+            keys = np.unique(term_hashes(batch.column("term").to_pylist()))
             yield pack(keys, np.ones(len(keys)), SEGMENTS)
 
     known = texts.sparkSession.sparkContext.broadcast(
         build_filter(terms.mapInArrow(packed, PACKED), filter_mb, SEGMENTS, level=lambda counts: np.minimum(counts, 1), keep_all=True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, lines in slices(batches, "text", 1 << 20):
-            words = split_words(lines, TERMS)
-            distinct, at = np.unique(words.hashes, return_inverse=True)
-            kept = (known.value.levels(distinct) > 0)[at]
-            once = np.unique(np.stack([at[kept], words.owners()[kept]]), axis=1)[0]
-            keys, counts = add_up(distinct[once], np.ones(len(once), np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(counts)], ["term", "n"])
-
-    return texts.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+        for _, lines in slices(batches, "text", 1 << 23):
+            counts: Counter[str] = Counter()
+            for line in lines:
+                counts.update({t.lower() for t in set(TERM.findall(line.decode()))})
+            words = list(counts)
+            kept = [words[i] for i in np.flatnonzero(known.value.levels(term_hashes(words)))]
+            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), pa.array([counts[t] for t in kept], pa.int64())], ["term", "n"])
+
+    return texts.select("text").mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
 def revealing_terms(documents: DataFrame, reach: int = 3, least_texts: int = 3, threshold: float = 0.95, filter_mb: int = 4) -> DataFrame:

@@ -49,5 +49,12 @@ def test_terms_that_only_occur_with_an_entity_are_found(spark):
     assert find_personal_data(df.limit(0)).count() == 0
 
 
+def test_names_in_any_script_are_found(spark):
+    """Made-up names: one starts with a non-ASCII capital, one stands in curly quotes."""
+    rows = [(i, f"note {i}: Зорблат “Quixby” zed@mail.example") for i in range(6)] + [(i, f"note {i} on the weather") for i in range(6, 200)]
+    got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id = 2").first()
+    assert got.clean_text == "note 2: [TERM] “[TERM]” [EMAIL]"
+
+
 def test_overlapping_spans_are_masked_once():
     assert masked("ab 12 cd", [("card", 3, 5), ("phone", 2, 6)]) == "ab[PHONE]cd"
