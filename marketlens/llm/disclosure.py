@@ -5,7 +5,7 @@ Masking them is not enough if a term, such as a name, only ever occurs with one
 How much a term reveals about an entity is their pointwise mutual information
 over the corpus, as a share of the entity's own information content: 1 means
 that whoever sees the term knows the entity. Terms near an entity that reach the
-threshold are removed with it.
+threshold are removed wherever they stand in its texts.
 """
 
 from __future__ import annotations
@@ -67,6 +67,17 @@ def personal_data(text: str) -> list[Span]:
     return spans
 
 
+def terms_of(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int]]:
+    """``(term, start, end)`` for every word outside the spans."""
+    taken, i, last = sorted((a, b) for _, a, b in spans), 0, 0
+    for m in TERM.finditer(text):
+        while i < len(taken) and taken[i][0] < m.end():
+            last = max(last, taken[i][1])
+            i += 1
+        if last <= m.start():
+            yield m[0].lower(), *m.span()
+
+
 def terms_near(text: str, spans: list[Span], reach: int, most: int = 400) -> Iterator[tuple[str, str, int, int]]:
     """``(entity, term, start, end)`` for the ``reach`` words on either side of each span."""
     for _, a, b in spans:
@@ -120,7 +131,7 @@ def _texts_with(texts: DataFrame, terms: DataFrame, filter_mb: int) -> DataFrame
 
 
 def revealing_terms(documents: DataFrame, reach: int = 3, least_texts: int = 3, threshold: float = 0.95, filter_mb: int = 4) -> DataFrame:
-    """``(row, terms)``: spans of revealing terms by text, whose key ``row`` is ``xxhash64(text)``.
+    """``(row, terms)``: the revealing terms of the entities in each text, whose key ``row`` is ``xxhash64(text)``.
 
     A term has to occur near the same entity in ``least_texts`` rows at least, so that
     a word which is rare by chance does not count as revealing.
@@ -138,8 +149,8 @@ def revealing_terms(documents: DataFrame, reach: int = 3, least_texts: int = 3,
     shared = F.log(F.col("n_both") * F.lit(float(total + 1)) / (F.col("n_entity") * F.col("n")))
     revealing = (both.join(_texts_with(texts, both.select("term").distinct(), filter_mb), "term")
                  .filter(shared >= threshold * content).select("entity", "term"))
-    return (mentions.join(revealing, ["entity", "term"]).groupBy("row")
-            .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms")))
+    return (mentions.select("row", "entity").distinct().join(revealing, "entity").groupBy("row")
+            .agg(F.collect_set("term").alias("terms")))
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -158,7 +169,9 @@ def find_personal_data(documents: DataFrame, **how: float) -> DataFrame:
             found, clean = [], []
             for text, terms in zip(batch.column("text").to_pylist(), batch.column("terms").to_pylist()):
                 spans = personal_data(text or "")
-                spans += [("term", t["start"], t["end"]) for t in terms or ()]
+                if terms:
+                    revealing = set(terms)
+                    spans += [("term", a, b) for term, a, b in terms_of(text, spans) if term in revealing]
                 found.append(spans)
                 clean.append(masked(text, spans) if spans else text)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.array(found, SPANS), pa.array(clean, pa.string())],

@@ -56,5 +56,13 @@ def test_names_in_any_script_are_found(spark):
     assert got.clean_text == "note 2: [TERM] “[TERM]” [EMAIL]"
 
 
+def test_a_revealing_term_is_removed_wherever_it_stands(spark):
+    """A made-up name in the heading, beside the address and in the signature."""
+    rows = [(i, f"ZORBLAT on note {i}. It says that Zorblat zed@mail.example is away, and so on and on. Yours, Zorblat") for i in range(6)]
+    rows += [(i, f"It says on note {i} that so and so is away, and on and on. Yours") for i in range(6, 200)]
+    got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id = 2").first()
+    assert got.clean_text == "[TERM] on note 2. It says that [TERM] [EMAIL] is away, and so on and on. Yours, [TERM]"
+
+
 def test_overlapping_spans_are_masked_once():
     assert masked("ab 12 cd", [("card", 3, 5), ("phone", 2, 6)]) == "ab[PHONE]cd"
