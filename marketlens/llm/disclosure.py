@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
 Masking them is not enough if a term, such as a name, only ever occurs with one of them.
 How much a term reveals about an entity is their pointwise mutual information
-over the corpus, as a share of the entity's own information content: 1 means
-that whoever sees the term knows the entity. Terms near an entity that reach the
+over the texts of the corpus, as a share of the entity's own information content: 1
+means that whoever sees the term knows the entity. Terms in an entity's texts that reach the
 threshold are removed wherever they stand in its texts.
 """
 
@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,30 +79,44 @@ def terms_of(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int]]:
             yield m[0].lower(), *m.span()
 
 
-def terms_near(text: str, spans: list[Span], reach: int, most: int = 400) -> Iterator[tuple[str, str, int, int]]:
-    """``(entity, term, start, end)`` for the ``reach`` words on either side of each span."""
-    for _, a, b in spans:
-        before = [m for m in TERM.finditer(text, max(0, a - most), a)][-reach:]
-        after = [m for m, _ in zip(TERM.finditer(text, b, b + most), range(reach))]
-        for m in before + after:
-            if not any(m.start() < end and start < m.end() for _, start, end in spans):
-                yield text[a:b].lower(), m[0].lower(), *m.span()
-
-
-def _mentions(texts: DataFrame, reach: int) -> DataFrame:
-    """Terms near personal data, with the text's ``row`` key."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """``(row, entity)``: the distinct personal data of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for row, text in zip(batch.column("row").to_pylist(), texts_of(batch.column("text"))):
                 line = text.decode()
-                found += [(row, *x) for x in terms_near(line, spans, reach)] if (spans := personal_data(line)) else []
-            rows, entities, terms, starts, ends = zip(*found) if found else ((),) * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows, pa.int64()), pa.array(entities, pa.string()), pa.array(terms, pa.string()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
-                ["row", "entity", "term", "start", "end"])
+                found += [(row, entity) for entity in {line[a:b].lower() for _, a, b in personal_data(line)}]
+            rows, entities = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(entities, pa.string())], ["row", "entity"])
+
+    return texts.mapInArrow(run, "row long, entity string")
+
+
+def _broadcast_filter(keys: DataFrame, hashes: Callable[[pa.Array], np.ndarray], filter_mb: int) -> Broadcast:
+    """A filter of fixed size that knows all hashes of the only column of ``keys``, and few others."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.unique(hashes(batch.column(0)))
+            yield pack(found, np.ones(len(found)), SEGMENTS)
+
+    return keys.sparkSession.sparkContext.broadcast(
+        build_filter(keys.mapInArrow(packed, PACKED), filter_mb, SEGMENTS, level=lambda counts: np.minimum(counts, 1), keep_all=True))
 
-    return texts.select("row", "text").mapInArrow(run, "row long, entity string, term string, start int, end int")
+
+def _terms_in(texts: DataFrame, rows: DataFrame, filter_mb: int) -> DataFrame:
+    """``(row, term)``: the distinct terms of the texts whose key is in ``rows``, and of a few others."""
+    row_hashes = lambda column: column.to_numpy().view(np.uint64)
+    known = _broadcast_filter(rows, row_hashes, filter_mb)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = batch.filter(pa.array(known.value.levels(row_hashes(batch.column("row"))) > 0))
+            for row, text in zip(kept.column("row").to_pylist(), kept.column("text").to_pylist()):
+                terms = list({term for term, _, _ in terms_of(text, personal_data(text))})
+                yield pa.RecordBatch.from_arrays([pa.array([row] * len(terms), pa.int64()), pa.array(terms, pa.string())], ["row", "term"])
+
+    return texts.mapInArrow(run, "row long, term string").distinct()
 
 
 def term_hashes(terms: list[str]) -> np.ndarray:
@@ -110,13 +125,7 @@ def term_hashes(terms: list[str]) -> np.ndarray:
 
 def _texts_with(texts: DataFrame, terms: DataFrame, filter_mb: int) -> DataFrame:
     """``(term, n)``: how many texts hold each of the terms; a filter of fixed size skips other words."""
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.unique(term_hashes(batch.column("term").to_pylist()))
-            yield pack(keys, np.ones(len(keys)), SEGMENTS)
-
-    known = texts.sparkSession.sparkContext.broadcast(
-        build_filter(terms.mapInArrow(packed, PACKED), filter_mb, SEGMENTS, level=lambda counts: np.minimum(counts, 1), keep_all=True))
+    known = _broadcast_filter(terms, lambda column: term_hashes(column.to_pylist()), filter_mb)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, lines in slices(batches, "text", 1 << 23):
@@ -130,27 +139,27 @@ def _texts_with(texts: DataFrame, terms: DataFrame, filter_mb: int) -> DataFrame
     return texts.select("text").mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def revealing_terms(documents: DataFrame, reach: int = 3, least_texts: int = 3, threshold: float = 0.95, filter_mb: int = 4) -> DataFrame:
+def revealing_terms(documents: DataFrame, least_texts: int = 3, threshold: float = 0.95, filter_mb: int = 4) -> DataFrame:
     """``(row, terms)``: the revealing terms of the entities in each text, whose key ``row`` is ``xxhash64(text)``.
 
-    A term has to occur near the same entity in ``least_texts`` rows at least, so that
+    A term has to occur with the same entity in ``least_texts`` rows at least, so that
     a word which is rare by chance does not count as revealing.
     """
     shared_dir(documents.sparkSession)
-    texts = documents.filter("text is not null").select(F.monotonically_increasing_id().alias("copy"), F.xxhash64("text").alias("row"), "text")
-    mentions = _mentions(texts, reach).checkpoint()
+    texts = documents.filter("text is not null").select(F.xxhash64("text").alias("row"), "text")
     total = texts.count()
-    # Copies of a text have equal mentions: counting a span's first one counts rows.
-    once = mentions.groupBy("row", "entity", "term", "start").agg(F.count("*").alias("copies")).groupBy("row", "entity", "term").agg(F.max("copies").alias("copies"))
-    both = once.groupBy("entity", "term").agg(F.sum("copies").alias("n_both")).filter(F.col("n_both") >= least_texts)
-    entities = once.groupBy("row", "entity").agg(F.max("copies").alias("copies")).groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    both = both.join(entities, "entity").checkpoint()
+    mentions = _mentions(texts).groupBy("row", "entity").agg(F.count("*").alias("copies")).checkpoint()
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity")).filter(F.col("n_entity") >= least_texts)
+    mentions = mentions.join(entities, "entity").checkpoint()
+    terms = _terms_in(texts, mentions.select("row").distinct(), filter_mb).checkpoint()
+    counts = _texts_with(texts, terms.select("term").distinct(), filter_mb).filter(F.col("n") >= least_texts)
     content = F.log(F.lit(float(total + 1)) / F.col("n_entity"))
-    shared = F.log(F.col("n_both") * F.lit(float(total + 1)) / (F.col("n_entity") * F.col("n")))
-    revealing = (both.join(_texts_with(texts, both.select("term").distinct(), filter_mb), "term")
-                 .filter(shared >= threshold * content).select("entity", "term"))
-    return (mentions.select("row", "entity").distinct().join(revealing, "entity").groupBy("row")
-            .agg(F.collect_set("term").alias("terms")))
+    shared = lambda n_both: F.log(n_both * F.lit(float(total + 1)) / (F.col("n_entity") * F.col("n")))
+    # A term that is too frequent even if all texts of the entity hold it is no candidate.
+    both = terms.join(counts, "term").join(mentions, "row").filter(shared(F.col("n_entity")) >= threshold * content).checkpoint()
+    revealing = (both.groupBy("entity", "term", "n_entity", "n").agg(F.sum("copies").alias("n_both"))
+                 .filter((F.col("n_both") >= least_texts) & (shared(F.col("n_both")) >= threshold * content)).select("entity", "term"))
+    return both.join(revealing, ["entity", "term"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

@@ -42,8 +42,8 @@ def test_terms_that_only_occur_with_an_entity_are_found(spark):
     df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, term string")
     got = {r.doc_id: r for r in find_personal_data(df).collect()}
     terms = {got[i].text[s.start : s.end] for i in range(6) for s in got[i].spans if s.kind == "term"}
-    assert terms == {"Zorblat"}
-    assert got[2].clean_text == "the note 2 says [TERM] writes from [EMAIL] about the weather"
+    assert terms == {"Zorblat", "note"}  # no other text holds the word "note" either
+    assert got[2].clean_text == "the [TERM] 2 says [TERM] writes from [EMAIL] about the weather"
     assert got[50].clean_text == got[50].text and got[200].clean_text is None
     assert find_personal_data(df).count() == len(rows)
     assert find_personal_data(df.limit(0)).count() == 0
@@ -64,5 +64,13 @@ def test_a_revealing_term_is_removed_wherever_it_stands(spark):
     assert got.clean_text == "[TERM] on note 2. It says that [TERM] [EMAIL] is away, and so on and on. Yours, [TERM]"
 
 
+def test_a_name_far_from_the_entity_is_found(spark):
+    """A made-up name and number, more than a few words apart."""
+    rows = [(i, f"Zorblat can on day {i} be reached by phone at +1 555 010 9999") for i in range(6)]
+    rows += [(i, f"on day {i} nobody can be reached by phone at home") for i in range(6, 200)]
+    got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id = 2").first()
+    assert got.clean_text == "[TERM] can on day 2 be reached by phone at [PHONE]"
+
+
 def test_overlapping_spans_are_masked_once():
     assert masked("ab 12 cd", [("card", 3, 5), ("phone", 2, 6)]) == "ab[PHONE]cd"
