@@ -1,7 +1,8 @@
 """Pages allowed or blocked by URL: given rules first, then the record of their URL template.
 
-A template is a host with the shape of its path: segments with digits, and
-segments that few pages of their branch share, are wildcards. The pages that rules
+A template is a host with the shape of its path. Segments with digits are wildcards,
+and so are the many values of a variable segment: each has few pages, and a
+record that does not differ from its branch's. The pages that rules
 decide label the templates. Down the tree from all pages over the host to the
 full template, a branch whose share of allowed pages does not differ
 significantly from its parent's is merged with it; any other branch gets its own
@@ -38,12 +39,13 @@ def matching_rule(rules: Sequence[tuple[str, str]]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], depth: int = 3, least_share: float = 0.05,
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], few_pages: int = 5, many_values: int = 20,
                weight: float = 4.0, z: float = 2.0) -> DataFrame:
     """``(page_id, host, path, rule, template, purity, verdict)`` for every row of ``pages(page_id, url)``.
 
     ``rule`` is null where no rule fits; the verdict is then that of the
-    template. Templates tell the first ``depth`` path segments apart. A null or
+    template. A segment is variable if at least ``many_values`` of its values have
+    ``few_pages`` pages at most. A null or
     malformed url has an empty host and path and belongs to the template of
     such pages. Without any labelled page the purity is one half, which allows.
     Repeated rows stay; other columns are ignored.
@@ -54,19 +56,27 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], depth: int =
     shared_dir(pages.sparkSession)
     host, path = url_parts(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("match", matching_rule(rules))
-    segments = F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, depth)
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
     parsed = parsed.withColumn("shape", F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s)))
     allowed = F.coalesce((F.col("match.verdict") == "allow").cast("long"), F.lit(0))
     tree = parsed.groupBy("host", "shape").agg(F.count("*").alias("n"), F.count("match.verdict").alias("labelled"), F.sum(allowed).alias("clean"))
     tree = tree.withColumn("template", F.array().cast("array<string>")).checkpoint()
-    for level in range(1, depth + 1):
-        tree = tree.withColumn("segment", F.get("shape", F.lit(level - 1)))
-        branch = tree.groupBy("host", "template", "segment").agg(F.sum("n").alias("branch_n"))
-        parent = tree.groupBy("host", "template").agg(F.sum("n").alias("parent_n"))
-        usual = branch.join(parent, ["host", "template"]).filter((F.col("branch_n") >= least_share * F.col("parent_n")) & F.col("segment").isNotNull())
-        tree = tree.join(usual.select("host", "template", "segment", F.lit(True).alias("usual")), ["host", "template", "segment"], "left")
+    depth = 0
+    # Below a template with a single path there is nothing left to tell apart.
+    while not tree.filter(F.size("shape") > depth).groupBy("host", "template").count().filter("count > 1").isEmpty():
+        tree = tree.withColumn("segment", F.get("shape", F.lit(depth)))
+        branch = (tree.filter(F.col("segment").isNotNull()).groupBy("host", "template", "segment")
+                  .agg(F.sum("n").alias("branch_n"), F.sum("labelled").alias("seen"), F.sum("clean").alias("good")))
+        parent = branch.groupBy("host", "template").agg(F.count_if(F.col("branch_n") <= few_pages).alias("small"),
+                                                        ((F.sum("good") + 1) / (F.sum("seen") + 2)).alias("p"))
+        p, seen = F.col("p"), F.col("seen")
+        differs = F.abs(F.col("good") - seen * p) > z * F.sqrt(seen * p * (1 - p))
+        fixed = branch.join(parent, ["host", "template"]).filter((F.col("branch_n") > few_pages) | (F.col("small") < many_values) | differs)
+        tree = tree.join(fixed.select("host", "template", "segment", F.lit(True).alias("fixed")), ["host", "template", "segment"], "left")
         tree = tree.withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(
-            F.concat("template", F.array(F.when(F.col("usual"), F.col("segment")).otherwise("*"))))).drop("usual", "segment").checkpoint()
+            F.concat("template", F.array(F.when(F.col("fixed"), F.col("segment")).otherwise("*"))))).drop("fixed", "segment").checkpoint()
+        depth += 1
+    tree = tree.withColumn("template", F.concat("template", F.slice("shape", F.lit(depth + 1), F.greatest(F.size("shape") - depth, F.lit(0)))))
     whole = tree.agg(((F.coalesce(F.sum("clean"), F.lit(0)) + 1) / (F.coalesce(F.sum("labelled"), F.lit(0)) + 2)).alias("p")).first().p
     tree = tree.withColumn("purity", F.lit(whole))
     for level in range(depth + 1):

@@ -30,5 +30,14 @@ def test_templates_follow_their_labelled_pages(spark):
     assert len(got) == len(urls)
 
 
+def test_small_and_deep_sections_keep_their_own_record(spark):
+    rules = [("allow", "h.example/fr/"), ("block", "h.example/de/"), ("allow", "d.example/a/b/c/good/"), ("block", "d.example/a/b/c/bad/p")]
+    urls = ([f"http://h.example/fr/{i}" for i in range(400)] + [f"http://h.example/{s}/{i}" for s in ("de", "es") for i in range(8)]
+            + [f"http://d.example/a/b/c/good/{i}" for i in range(60)] + [f"http://d.example/a/b/c/bad/{s}{i}" for s in "pq" for i in range(40)])
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = judge_urls(df, rules).filter("rule is null").groupBy("host", "verdict").count().collect()
+    assert {tuple(r) for r in got} == {("h.example", "allow", 8), ("d.example", "block", 40)}
+
+
 def test_empty_table(spark):
     assert judged(spark, []) == []
