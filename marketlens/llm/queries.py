@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (decontamination, disclosure, language_model, packing, quality, simhash, substrings, top_k,
+from marketlens.llm import (decontamination, disclosure, hard_negatives, language_model, packing, quality, simhash, substrings, top_k,
                             toxicity, url_templates)
 from marketlens.sources.tables import read_table
 
@@ -93,3 +93,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best inner products of every twentieth vector against all others."""
     return top_k.top_inner_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def label_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector and its five best of the same label, the five best of other labels that score nearly as high.
+
+    Every seventh row counts as the next label, so that some near neighbours differ in label.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, label)
