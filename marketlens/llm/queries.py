@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (decontamination, disclosure, hard_negatives, language_model, packing, quality, simhash, substrings, top_k,
-                            toxicity, url_templates)
+                            toxicity, url_templates, whitening)
+from marketlens.llm.vectors import is_finite
 from marketlens.sources.tables import read_table
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
@@ -102,3 +103,17 @@ def label_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, label)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every vector, and how far from white they are over all vectors.
+
+    The components are whole numbers with a large common offset, which must not cost digits.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").filter(is_finite("embedding")).select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("value"))
+    model = whitening.fit(vectors, components=16)
+    explained = F.array(*map(F.lit, model.variances / model.total_variance)) if len(model.variances) else F.array().cast("array<double>")
+    return whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(whitening.identity_error(vectors, model)).alias("identity_error"))
