@@ -83,14 +83,17 @@ class Whitening(NamedTuple):
 
 
 def _total(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum over all rows of ``part``, which maps a matrix of vectors to an array of sums."""
+    """The sum over all rows, of which there is at least one, of ``part``, which maps a matrix of vectors to an array of sums.
+
+    Each partition adds up its own rows; partitions are added up in a tree of tasks.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(part(matrix(b.column("value"))).ravel() for b in batches if b.num_rows)
         if np.ndim(total):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["place", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array([total])], ["total"])
 
-    sums = rows.select("value").mapInArrow(run, f"place int, value {kind}").groupBy("place").agg(F.sum("value").alias("value"))
-    return sums.orderBy("place").toArrow()["value"].to_numpy()
+    totals = rows.select("value").mapInArrow(run, f"total array<{kind}>")
+    return totals.rdd.map(lambda r: np.array(r.total)).treeReduce(np.add)
 
 
 def fit(vectors: DataFrame, components: int) -> Whitening:
