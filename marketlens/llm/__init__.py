@@ -9,7 +9,10 @@
 - ``url_templates``: page filter by URL template
 - ``packing``: documents packed into fixed-length sequences
 - ``top_k``: exact inner-product search
+- ``hard_negatives``: rows of other labels that score nearly as high as an anchor's own
+- ``whitening``: uncorrelated components of embeddings
+- ``fingerprints``: which paragraphs differ between versions of a document
 
-``words``, ``bloom`` and ``components`` are their shared parts; ``queries``
+``words``, ``vectors``, ``bloom`` and ``components`` are their shared parts; ``queries``
 applies each operator to the tables of a data folder.
 """
