@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import history as hist
+from marketlens.operators import series
 from marketlens.operators import panels
 from marketlens.operators import snapshot as snap
 from marketlens.operators.movement import asset_returns, peg_watch, rank_movers, universe_churn
@@ -308,3 +309,25 @@ def peg_watch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of the 24h range per cycle."""
     return hist.volatility_history(quote_history(spark, data_dir))
+
+
+# Time series.
+
+def hourly_candles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low and close price of every asset and hour."""
+    return series.hourly_candles(read_table(spark, data_dir, "market_quotes"))
+
+
+def market_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cap-weighted market index per cycle, unmoved by missing assets."""
+    return series.market_index(read_table(spark, data_dir, "market_quotes"))
+
+
+def asset_drawdowns_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest fall of every asset from an earlier peak."""
+    return series.asset_drawdowns(read_table(spark, data_dir, "market_quotes"))
+
+
+def asset_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility, beta and market correlation of every asset."""
+    return series.asset_risk(read_table(spark, data_dir, "market_quotes"))
