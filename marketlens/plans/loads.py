@@ -44,7 +44,7 @@ from marketlens.sources.landing import (
     read_landing,
     validate_landing,
 )
-from marketlens.sources.market_api import http_transport, read_market_pages
+from marketlens.sources.market_api import fetch_pages, http_transport, read_market_pages, recorded_transport
 from marketlens.sources.tables import read_table
 
 LOG = logging.getLogger("marketlens.loads")
@@ -403,6 +403,39 @@ def refresh_dashboard_panels_job(spark: SparkSession, data_dir: str) -> DataFram
     return stored_panel_rows(spark, root)
 
 
+def land_fetched_pages(pages: DataFrame, landing_root: str) -> None:
+    """Land the cycles of ``pages`` (see :func:`fetch_pages`) as JSON, one folder per cycle.
+
+    A cycle lands only if all its pages can be used. Its rows are stamped with the whole second
+    in which the last page had arrived. Pages that can't be used are recorded in ``_failures``
+    with their status and the first 200 characters of the body. ``pages`` is read several times, so it must be stored.
+    """
+    failed = pages.filter(F.col("error").isNotNull())
+    failed.select("cycle_at", "page", "status", "error", "body_start").write.mode("overwrite").json(f"{landing_root}/_failures")
+    whole = pages.join(failed.select("cycle_at").distinct(), "cycle_at", "left_anti")
+    stamps = whole.groupBy("cycle_at").agg(F.date_trunc("second", F.max("received_at")).alias("fetched_at"))
+    quotes = whole.select("cycle_at", F.explode("quotes").alias("quote")).join(stamps, "cycle_at").select("quote.*", "fetched_at", "cycle_at")
+    write_landing(quotes.select(*normalized_columns(quotes), "cycle_at"), landing_root, cycle_col="cycle_at")
+
+
+def market_api_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every page of every cycle from the recorded answers of the market API, land the complete cycles and return their records.
+
+    ``api_responses`` stands in for the API: each request gets the next recorded answer for its page.
+    """
+    use_utc(spark)
+    root = run_dir(spark, "api-pages")
+    responses = read_table(spark, data_dir, "api_responses")
+    answers = lambda *columns: F.array_sort(F.collect_list(F.struct("attempt", *columns)))
+    recorded = responses.groupBy("cycle_at", "page").agg(answers("status_code", "body").alias("recorded"))
+    fetched = fetch_pages(recorded, "recorded", lambda row: recorded_transport(row["recorded"]), wait=0)
+    arrived = responses.groupBy("cycle_at", "page").agg(answers("received_at").alias("times"))
+    fetched = fetched.drop("received_at").join(arrived, ["cycle_at", "page"]).withColumn("received_at", F.get("times", F.col("attempt") - 1)["received_at"])
+    fetched.drop("times").write.mode("errorifexists").parquet(f"{root}/pages")
+    land_fetched_pages(spark.read.parquet(f"{root}/pages"), f"{root}/landing")
+    return read_landed_records(spark, f"{root}/landing").select(*SNAPSHOT_COLUMNS)
+
+
 def fetch_cycle(
     spark: SparkSession,
     url: str,

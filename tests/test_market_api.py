@@ -5,11 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
+from collections import defaultdict
 
+import duckdb
 import pytest
 
-from marketlens.plans.loads import fetch_cycle, read_landed_records
-from marketlens.sources.market_api import read_market_pages
+from marketlens.functions.exprs import NUMBER
+from marketlens.plans.loads import fetch_cycle, market_api_pages_job, read_landed_records
+from marketlens.schema import RAW_QUOTE_KEYS
+from marketlens.sources.market_api import fetch_pages, read_market_pages, recorded_transport
+from tests.conftest import data_dir, same_multiset
 
 
 class FileTransport:
@@ -59,6 +65,59 @@ def test_pages_read_in_parallel_and_normalise(spark, scratch):
 
 def test_failed_page_fails_the_read(spark, scratch):
     write_pages(scratch)
-    df = read_market_pages(spark, "http://example.invalid/markets", pages=3, transport=FileTransport(scratch))
+    df = read_market_pages(spark, "http://example.invalid/markets", pages=3, transport=FileTransport(scratch), wait=0)
     with pytest.raises(Exception, match="status 503"):
         df.collect()
+
+
+def test_failed_requests_are_sent_again(spark):
+    # Made-up answers: one list per page, one answer per attempt.
+    good = json.dumps([{"id": "", "name": "", "symbol": "x", "current_price": "", "market_cap_rank": "3.7", "market_cap": "2.5", "roi": {"times": 1}}])
+    answers = [
+        [(None, None), (200, good)], [(503, "busy"), (429, "slow " * 99), (None, None), (200, "[]")], [(200, "[]")], [(200, '[{"current_price": "abc"}]')],
+        [(200, '{"error": "x"}')], [(200, '[{"id": "cut')], [(200, "[7]")], [(200, '[{"market_cap_rank": 1e30}]')], [(200, "[" * 100_000)], [(404, None)],
+        [(200, '[{"ath": [1]}]')], [(200, '[{"ath": "1_0"}]')],
+    ]
+    start = dt.datetime(2026, 3, 6)
+    df = spark.createDataFrame([(start, n, a) for n, a in enumerate(answers)], "cycle_at timestamp, page int, recorded array<struct<status_code: int, body: string>>")
+    got = {r.page: r for r in fetch_pages(df, "recorded", lambda row: recorded_transport(row["recorded"]), wait=0).collect()}
+    assert (got[0].attempt, got[0].status, got[0].error) == (2, 200, None)
+    (quote,) = got[0].quotes
+    assert (quote.id, quote.name, quote.current_price, quote.market_cap, quote.market_cap_rank, quote.ath) == ("", "", None, 2.5, 3, None)
+    assert (got[1].attempt, got[1].status, got[1].error) == (3, None, "status None")
+    assert got[2].error is None and got[2].quotes == []
+    assert all(got[n].error and not got[n].quotes for n in range(3, len(answers))) and got[9].error == "status 404"
+
+
+def plainly_landed(folder: str):
+    """The records of complete cycles, worked out page by page."""
+    cycles = defaultdict(lambda: defaultdict(list))
+    for at, page, *answer in duckdb.sql(f"SELECT cycle_at, page, attempt, status_code, body, received_at FROM '{folder}/api_responses.parquet'").fetchall():
+        cycles[at][page].append(answer)
+    for pages in cycles.values():
+        rows, stamps = [], []
+        try:
+            for answers in pages.values():
+                _, _, body, received = min(a for a in answers if a[1] == 200)
+                stamps.append(received)
+                objects = json.loads(body)
+                assert isinstance(objects, list)
+                for o in objects:
+                    text = [("unknown" if o.get("id") is None else o["id"]), (o.get("symbol") or "").upper(), ("unknown" if o.get("name") is None else o["name"])]
+                    numbers = {}
+                    for key in RAW_QUOTE_KEYS:
+                        if key not in ("id", "symbol", "name"):
+                            value = o.get(key)
+                            assert value in (None, "") or re.match(NUMBER, str(value))
+                            numbers[key] = int(float(value or 0)) if key == "market_cap_rank" else float(value or 0)
+                    rows.append((*text, *numbers.values()))
+        except (ValueError, TypeError, AssertionError, AttributeError):
+            continue
+        yield from ((*r, max(stamps).replace(microsecond=0, tzinfo=None)) for r in rows)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_recorded_cycles_land_whole_or_not_at_all(spark, name):
+    if os.path.isdir(data_dir(name)):
+        want = list(plainly_landed(data_dir(name)))
+        assert same_multiset(market_api_pages_job(spark, data_dir(name)).collect(), want) and want

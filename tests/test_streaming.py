@@ -13,6 +13,7 @@ from marketlens.schema import SNAPSHOT_SCHEMA
 from marketlens.sinks.dashboard import read_panel
 from marketlens.sinks.tables import read_history, read_snapshot
 from marketlens.streaming.cycle_stats import cycle_stats, read_cycle_stats, start_cycle_stats
+from marketlens.streaming.inbox import Inbox
 from marketlens.streaming.ingest import IngestPaths, run_ingest, start_ingest
 from tests.conftest import same_multiset
 from tests.test_landing import record
@@ -91,6 +92,32 @@ def test_restart_after_crash_between_writes(spark, scratch, crash_at):
     ]
 
 
+def test_loaded_files_leave_the_inbox_once_committed(spark):
+    # Made-up landed files: good, empty, bad and once more good, two a batch.
+    files = {"a é": [record(1, "2026-03-05 00:00:05")], "b": ["[]"], "c": [record(1, "2026-03-05 00:10:05"), "cut {"], "d": [record(2, "2026-03-05 00:20:05")], "e": ["junk"]}
+    lines = [(name, n, line, BASE + dt.timedelta(minutes=m)) for m, (name, file) in enumerate(files.items()) for n, line in enumerate(file, 1)]
+    inbox = Inbox(spark)
+    inbox.add(spark.createDataFrame(lines, "file_name string, line_no int, line string, landed_at timestamp"))
+    left = lambda: sorted(r.file_name for r in inbox.file_names().collect())
+    paths = IngestPaths.under(f"{os.path.dirname(inbox.root)}/state")
+    assert inbox.remove_loaded(paths) == 0 and left() == sorted(files)
+
+    def crash(batch_id, stage):
+        if batch_id == 1:
+            raise RuntimeError("simulated stop")
+
+    q = start_ingest(spark, inbox.pattern, paths, max_files_per_trigger=2, on_stage=crash, after_batch=lambda *_: inbox.remove_loaded(paths))
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    assert inbox.remove_loaded(paths) > 0 and "c" in left() and len(left()) >= 3
+    run_ingest(spark, inbox.pattern, paths, max_files_per_trigger=2)
+    gone = next(f"{folder}/{name}" for folder, _, names in os.walk(inbox.root.removeprefix("file:")) for name in names if name.endswith(".txt") and "/file=64/" in f"{folder}/")
+    os.remove(gone)
+    inbox.remove_loaded(paths)
+    assert left() == ["c", "e"]
+    assert sorted(r.id for r in read_history(spark, paths.history).collect()) == ["asset-1", "asset-2"]
+
+
 def test_cycle_stats_stream_equals_batch(spark, scratch):
     rows = []
     for k in range(6):
