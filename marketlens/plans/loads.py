@@ -10,10 +10,11 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import audits
+from marketlens.operators.curation import curate
 from marketlens.operators.merge import merge_latest
 from marketlens.operators.normalize import (
     normalize_quotes,
@@ -31,6 +32,7 @@ from marketlens.sinks.tables import (
     landing_folder_name,
     read_history,
     read_snapshot,
+    rebalanced,
     replace_snapshot,
     write_history,
     write_landing,
@@ -271,6 +273,16 @@ def append_history_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history(spark, root)
 
 
+def curate_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the history as one clean row per asset and cycle, stored by day; logs how many rows were left out or merged."""
+    use_utc(spark)
+    root, report = run_dir(spark, "curated"), Observation("curation")
+    rows = curate(read_table(spark, data_dir, "snapshot_history"), read_table(spark, data_dir, "market_quotes"), report)
+    rebalanced(rows.withColumn("day", F.to_date("fetched_at")), "day").write.partitionBy("day").parquet(root)
+    LOG.info("history curated: %s", report.get)
+    return spark.read.parquet(root).select(*SNAPSHOT_COLUMNS)
+
+
 def landable_requests(requests: DataFrame) -> DataFrame:
     """Successful requests of cycles whose every requested page has a 200."""
     complete = audits.cycle_completeness(requests).filter(

@@ -153,3 +153,10 @@ SELECT {_SNAPSHOT_COLUMNS} FROM snapshot_history
 WHERE fetched_at NOT IN (SELECT DISTINCT fetched_at FROM market_quotes)
 UNION ALL
 SELECT {_SNAPSHOT_COLUMNS} FROM q"""
+
+CURATE_HISTORY_SQL = "WITH " + NORMALIZED_QUOTES_CTE.replace("fetched_at\n", "fetched_at, landed_at, position\n") + f""",
+a AS (SELECT {_SNAPSHOT_COLUMNS}, landed_at, position FROM q UNION ALL
+  SELECT {_SNAPSHOT_COLUMNS}, NULL, NULL FROM snapshot_history WHERE fetched_at NOT IN (SELECT fetched_at FROM market_quotes))
+SELECT {_SNAPSHOT_COLUMNS} FROM a WHERE id <> 'unknown'
+QUALIFY row_number() OVER (PARTITION BY id, fetched_at ORDER BY landed_at DESC NULLS LAST, position DESC NULLS LAST,
+  {", ".join(f"{c} DESC" for c in _SNAPSHOT_COLUMNS.split(", "))}) = 1"""

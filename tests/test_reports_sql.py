@@ -77,6 +77,7 @@ CASES = [
     (loads.load_audit_report, loads_sql.LOAD_AUDIT_SQL),
     (loads.load_landed_snapshot_job, loads_sql.LOAD_LANDED_SNAPSHOT_SQL),
     (loads.append_history_batch_job, loads_sql.APPEND_HISTORY_BATCH_SQL),
+    (loads.curate_history_job, loads_sql.CURATE_HISTORY_SQL),
     (loads.land_market_cycles_job, loads_sql.LAND_MARKET_CYCLES_SQL),
     (loads.fetch_and_load_cycles_job, loads_sql.FETCH_AND_LOAD_CYCLES_SQL),
 ]
