@@ -1,14 +1,16 @@
 """Documents tokenised and packed into as few fixed-length sequences as bounds allow.
 
-Pieces are packed by best-fit decreasing, group by group. A lower bound from
-dual feasible functions certifies each group's number of sequences. Groups with a gap
-between the two pool the pieces of their unfilled sequences, which are packed
-again in fewer groups, until no gap is left or packing again gains nothing.
+Pieces are packed by best-fit decreasing, group by group. Lower bounds from dual
+feasible functions certify the number of sequences, each group's and that of all pieces
+together. Until the total meets its bound, groups exchange the pieces of
+their unfilled sequences: these are pooled and packed again in fewer and larger
+groups, as long as that saves sequences.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -28,6 +30,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 MARKERS = {"<|endoftext|>": 50256}
 
 
+#: White space so long that looking ahead from it overflows the splitting pattern's stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 class Encoder(dict):
     """Token ids of texts as little-endian 32-bit numbers, with the ids of frequent words kept.
 
@@ -37,12 +43,18 @@ class Encoder(dict):
     """
 
     def __init__(self, ranks: bytes, most: int = 300_000):
-        pairs = (line.split() for line in ranks.splitlines() if line)
-        self.of = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=MARKERS)
+        merges = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
+        self.of = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens=MARKERS)
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=merges, special_tokens={})
         self.most = most
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.of.encode(text, allowed_special="all"), dtype="<u4").tobytes()
+        found, start = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            end = run.end() - (run.end() < len(text))  # the last space belongs to the next word
+            found += self.of.encode(text[start : run.start()], allowed_special="all") + self.unsplit.encode(text[run.start() : end])
+            start = end
+        return np.array(found + self.of.encode(text[start:], allowed_special="all"), dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
@@ -88,14 +100,16 @@ def token_pieces(documents: DataFrame, ranks: bytes, length: int, end_id: int =
 
 
 def least_bins(sizes: np.ndarray, capacity: int) -> int:
-    """A lower bound on the bins for ``sizes``, from dual feasible functions.
+    """A lower bound on the bins for ``sizes``; see :func:`least_bins_of`."""
+    return least_bins_of(np.bincount(sizes, minlength=capacity + 1), capacity)
+
+
+def least_bins_of(count: np.ndarray, capacity: int) -> int:
+    """A lower bound on the bins for ``count[s]`` pieces of each size ``s``, from dual feasible functions.
 
     For every threshold up to half the capacity, sizes that leave less than the threshold
     free count as full bins and sizes below the threshold count as nothing.
     """
-    if not len(sizes):
-        return 0
-    count = np.bincount(sizes, minlength=capacity + 1)
     weight = np.cumsum(count * np.arange(capacity + 1))
     number = np.cumsum(count)
     t = np.arange(0, capacity // 2 + 1)
@@ -130,41 +144,54 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
 
 
 def _packer(length: int, number: int) -> Callable[[pa.Table], pa.Table]:
-    """Packs one group of round ``number``; ``open`` marks what a group above its bound can exchange."""
+    """Packs one group of round ``number``; ``unfilled`` marks the pieces of sequences with room left."""
     def run(table: pa.Table) -> pa.Table:
-        sizes = table["length"].to_numpy()
-        bins, offsets, free = best_fit_decreasing(sizes, length)
-        gap = len(free) > least_bins(sizes, length)
+        bins, offsets, free = best_fit_decreasing(table["length"].to_numpy(), length)
         first = ((number << 24) + table["group"][0].as_py()) << 32
         return (table.drop_columns(["group"]).append_column("sequence_id", pa.array(first + bins))
-                .append_column("offset", pa.array(offsets)).append_column("open", pa.array((free[bins] > 0) & gap)))
+                .append_column("offset", pa.array(offsets)).append_column("unfilled", pa.array(free[bins] > 0)))
 
     return run
 
 
-def pack(pieces: DataFrame, length: int, group_rows: int = 50_000, most_rounds: int = 6) -> DataFrame:
+def pack(pieces: DataFrame, length: int, group_rows: int = 50_000, most_group_rows: int = 800_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: no sequence exceeds ``length`` or has gaps.
 
-    ``pieces`` has a ``length`` column of 1 to ``length`` tokens.
+    ``pieces`` has a ``length`` column of 1 to ``length`` tokens. Groups start with about ``group_rows``
+    pieces and double with every exchange, up to ``most_group_rows``.
     """
     shared_dir(pieces.sparkSession)
     columns = pieces.columns
-    open_, settled = pieces.checkpoint(), None
-    rows = before = open_.count()
-    for number in range(most_rounds):
-        groups = rows // group_rows + 1
-
-        dealt = open_.withColumn("group", F.pmod(F.xxhash64(*columns, F.lit(number)), F.lit(groups)))
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-        packed = dealt.groupBy("group").applyInArrow(_packer(length, number), schema + ", sequence_id long, offset long, open boolean").checkpoint()
-        rows = packed.filter("open").count()
-        last = groups == 1 or not rows or rows >= before or number == most_rounds - 1
-        kept = (packed if last else packed.filter("not open")).drop("open")
-        settled = kept if settled is None else settled.unionByName(kept)
-        if last:
-            return settled
-        before, open_ = rows, packed.filter("open").select(*columns)
-    return settled
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
+    pieces = pieces.checkpoint()
+
+    def packed(rows: DataFrame, groups: int, number: int) -> DataFrame:
+        dealt = rows.withColumn("group", F.pmod(F.xxhash64(*columns, F.lit(number)), F.lit(groups)))
+        return dealt.groupBy("group").applyInArrow(_packer(length, number), schema + ", sequence_id long, offset long, unfilled boolean").checkpoint()
+
+    def sequences(rows: DataFrame) -> int:
+        return rows.filter("offset = 0").count()
+
+    count = np.zeros(length + 1, dtype=np.int64)
+    for size, n in pieces.groupBy("length").count().collect():
+        count[size] = n
+    groups = int(count.sum()) // group_rows + 1
+    current, number, settled = packed(pieces, groups, 0), 0, None
+    gap = sequences(current) - least_bins_of(count, length)
+    while gap and groups > 1:
+        number += 1
+        group_rows = min(2 * group_rows, most_group_rows)
+        filled, unfilled = (current.filter(c).drop("unfilled") for c in ("not unfilled", "unfilled"))
+        groups = unfilled.count() // group_rows + 1
+        again = packed(unfilled.select(*columns), groups, number)
+        saved = sequences(unfilled) - sequences(again)
+        if saved > 0:
+            settled = filled if settled is None else settled.unionByName(filled)
+            current, gap = again, gap - saved
+        elif group_rows == most_group_rows:
+            break
+    current = current.drop("unfilled")
+    return current if settled is None else settled.unionByName(current)
 
 
 def pack_documents(documents: DataFrame, ranks: bytes, length: int = 2048) -> DataFrame:

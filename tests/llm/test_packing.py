@@ -30,6 +30,11 @@ def test_ids_equal_the_reference(text):
     assert np.frombuffer(ENCODER.encode(text), "<u4").tolist() == ids
 
 
+def test_long_runs_of_one_character():
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "x" * 300_000 + "\t" * 10_000 + " y  z", " " * 9_999 + "\u3000", "7" * 300_000):
+        assert np.frombuffer(ENCODER.encode(text), "<u4").tolist() == REFERENCE.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 20), max_size=60))
 def test_best_fit_is_valid_and_not_below_the_bound(sizes):
@@ -69,4 +74,5 @@ def test_every_document_is_placed_whole(spark):
             assert zlib.crc32(np.array(ids[start : start + length], "<u4").tobytes()) == crc
     in_one_group = packing.best_fit_decreasing(np.array([r.length for r in got]), 64)[2]
     assert len(places) <= len(in_one_group) + 2
+    assert sum(r.length for r in got) == sum(r.length for r in pieces.collect())
     assert packing.pack_documents(df.limit(0), RANKS).count() == 0
