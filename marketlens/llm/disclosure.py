@@ -11,7 +11,7 @@ threshold are removed wherever they stand in its texts.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.bloom import PACKED, build_filter, pack
-from marketlens.llm.words import slices, split_words, texts_of
+from marketlens.llm.words import texts_of
 from marketlens.session import shared_dir
 
 KINDS = ("email", "ip", "card", "phone", "term")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[^0-9]+")
@@ -119,45 +119,55 @@ def _terms_in(texts: DataFrame, rows: DataFrame, filter_mb: int) -> DataFrame:
     return texts.mapInArrow(run, "row long, term string").distinct()
 
 
-def term_hashes(terms: list[str]) -> np.ndarray:
-    return split_words([" ".join(terms).encode()], lower=False).hashes
+def texts_with_terms(texts: DataFrame, most_terms: int = 500_000) -> DataFrame:
+    """``(term, n)``: in how many of ``texts(text, copies)`` each term stands; each of a text's ``copies`` counts as much less.
 
-
-def _texts_with(texts: DataFrame, terms: DataFrame, filter_mb: int) -> DataFrame:
-    """``(term, n)``: how many texts hold each of the terms; a filter of fixed size skips other words."""
-    known = _broadcast_filter(terms, lambda column: term_hashes(column.to_pylist()), filter_mb)
+    Every task adds up its own texts first, until it holds ``most_terms``.
+    """
+    def batch_of(counts: dict[str, float]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.float64())], ["term", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, lines in slices(batches, "text", 1 << 23):
-            counts: Counter[str] = Counter()
-            for line in lines:
-                counts.update({t.lower() for t in set(TERM.findall(line.decode()))})
-            words = list(counts)
-            kept = [words[i] for i in np.flatnonzero(known.value.levels(term_hashes(words)))]
-            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), pa.array([counts[t] for t in kept], pa.int64())], ["term", "n"])
+        counts: defaultdict[str, float] = defaultdict(float)
+        for batch in batches:
+            for text, copies in zip(texts_of(batch.column("text")), batch.column("copies").to_pylist()):
+                for term in {t.lower() for t in set(TERM.findall(text.decode()))}:
+                    counts[term] += 1 / copies
+                if len(counts) >= most_terms:
+                    yield batch_of(counts)
+                    counts.clear()
+        yield batch_of(counts)
 
-    return texts.select("text").mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "term string, n double").groupBy("term").agg(F.round(F.sum("n"), 3).alias("n"))
 
 
-def revealing_terms(documents: DataFrame, least_texts: int = 3, threshold: float = 0.95, filter_mb: int = 4) -> DataFrame:
+def revealing_terms(documents: DataFrame, least_texts: int = 3, threshold: float = 0.95, filter_mb: int = 4, most_broadcast: int = 1_000_000) -> DataFrame:
     """``(row, terms)``: the revealing terms of the entities in each text, whose key ``row`` is ``xxhash64(text)``.
 
-    A term has to occur with the same entity in ``least_texts`` rows at least, so that
-    a word which is rare by chance does not count as revealing.
+    A term has to occur with the same entity in ``least_texts`` different texts at least, so that
+    a word which is rare by chance, or copied with its text, does not count as revealing.
+    The keys of copied texts are broadcast up to ``most_broadcast`` of them (16 MB), else joined.
     """
     shared_dir(documents.sparkSession)
     texts = documents.filter("text is not null").select(F.xxhash64("text").alias("row"), "text")
-    total = texts.count()
-    mentions = _mentions(texts).groupBy("row", "entity").agg(F.count("*").alias("copies")).checkpoint()
-    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity")).filter(F.col("n_entity") >= least_texts)
+    different = texts.groupBy("row").agg(F.count("*").alias("copies")).checkpoint()
+    copied = different.filter("copies > 1")
+    total, repeated = different.agg(F.count("*"), F.count_if(F.col("copies") > 1)).first()
+    mentions = _mentions(texts).distinct().checkpoint()
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity")).filter(F.col("n_entity") >= least_texts)
     mentions = mentions.join(entities, "entity").checkpoint()
-    terms = _terms_in(texts, mentions.select("row").distinct(), filter_mb).checkpoint()
-    counts = _texts_with(texts, terms.select("term").distinct(), filter_mb).filter(F.col("n") >= least_texts)
-    content = F.log(F.lit(float(total + 1)) / F.col("n_entity"))
+    terms = _terms_in(texts, mentions.select("row").distinct(), filter_mb)
+    weighted = texts.join(F.broadcast(copied) if repeated <= most_broadcast else copied, "row", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+    counts = texts_with_terms(weighted).filter(F.col("n") >= least_texts)
     shared = lambda n_both: F.log(n_both * F.lit(float(total + 1)) / (F.col("n_entity") * F.col("n")))
-    # A term that is too frequent even if all texts of the entity hold it is no candidate.
-    both = terms.join(counts, "term").join(mentions, "row").filter(shared(F.col("n_entity")) >= threshold * content).checkpoint()
-    revealing = (both.groupBy("entity", "term", "n_entity", "n").agg(F.sum("copies").alias("n_both"))
+    content = F.log(F.lit(float(total + 1)) / F.col("n_entity"))
+    # A term that is too frequent even if all texts of the entity hold it is no candidate. The
+    # text's most frequent entity rules most of them out before entities and terms are paired.
+    possible = shared(F.col("n_entity")) >= threshold * content
+    found = mentions.groupBy("row").agg(F.max("n_entity").alias("n_entity"), F.collect_list(F.struct("entity", "n_entity")).alias("entities"))
+    both = (terms.join(counts, "term").join(found, "row").filter(possible)
+            .select("row", "term", "n", F.explode("entities").alias("e")).select("row", "term", "n", "e.*").filter(possible).checkpoint())
+    revealing = (both.groupBy("entity", "term", "n_entity", "n").agg(F.count("*").alias("n_both"))
                  .filter((F.col("n_both") >= least_texts) & (shared(F.col("n_both")) >= threshold * content)).select("entity", "term"))
     return both.join(revealing, ["entity", "term"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
 

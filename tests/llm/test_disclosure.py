@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -31,6 +32,20 @@ def test_very_long_runs_of_zeros_are_numbers_too():
     assert [s for s in personal_data(text) if s[0] == "ip"] == [("ip", 0, 5007)]
 
 
+def test_a_million_digits_are_read_in_seconds():
+    start = time.monotonic()
+    assert personal_data("1" * 1_000_000 + ".2" + " 9.8.7.6") == [("ip", 1_000_003, 1_000_010)]
+    assert time.monotonic() - start < 10
+
+
+def test_rare_words_of_a_copied_text_are_no_terms(spark):
+    """Made-up texts: one with an address and a rare word, copied five times."""
+    rows = [(i, "Quixby zed@mail.example") for i in range(5)] + [(i, f"note {i} on the weather") for i in range(5, 100)]
+    for most_broadcast in (0, 1000):
+        got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), most_broadcast=most_broadcast).filter("doc_id < 5").collect()
+        assert [r.clean_text for r in got] == ["Quixby [EMAIL]"] * 5
+
+
 def test_luhn():
     assert luhn("4111111111111111") and not luhn("4111111111111112")
 
