@@ -101,7 +101,8 @@ def severity_grades(sample: DataFrame, least_texts: int = 5, steps: tuple[int, .
     """
     words = F.split(F.lower("text"), r"[^\p{L}]+")
     rows = sample.withColumn("row", F.xxhash64("text"))
-    each = rows.select("row", "label", F.explode(words).alias("word")).filter("word != ''")
+    # Copies of a text count once, else their giveaways would add up.
+    each = rows.select("row", "label", "text").distinct().select("row", "label", F.explode(words).alias("word")).filter("word != ''")
     giveaways = (each.distinct().groupBy("word").agg(F.sum("label").alias("marked"), F.count("*").alias("texts"))
                  .filter((F.col("marked") >= least_texts) & (F.col("marked") >= 0.95 * F.col("texts"))).select("word"))
     hits = each.filter("label = 1").join(giveaways, "word").groupBy("row").agg(F.count("*").alias("hits"))

@@ -59,6 +59,8 @@ def test_grades_count_giveaways(spark):
     rows = [(1, " ".join(["zork"] * k)) for k in range(1, 11)] + [(0, f"fine text {i}") for i in range(10)]
     got = severity_grades(spark.createDataFrame(rows, "label int, text string")).collect()
     assert sorted(r.label for r in got) == [0] * 10 + [1] * 2 + [2] * 5 + [3] * 3
+    copied = severity_grades(spark.createDataFrame(rows + rows[:1] * 5, "label int, text string")).collect()
+    assert sorted(r.label for r in copied) == [0] * 10 + [1] * 7 + [2] * 5 + [3] * 3
 
 
 def test_grades_share_weights_and_thresholds_are_ordered():
