@@ -28,10 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the least id of each near-duplicate group; rows without an id come last."""
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("row"))
-    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.xxhash64(*docs.columns).alias("row"))
+    key = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "row")
+    groups = simhash.near_duplicates(rows.select(key.alias("doc_id"), "document.text"), shingle_words=4, max_bits=4)
     kept = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id.row").alias("row")).distinct()
-    return docs.withColumn("row", F.xxhash64(*docs.columns)).join(kept, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,7 +44,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces personal data, and terms that give it away, by their kind."""
     found = disclosure.find_personal_data(_keyed(docs)).select("doc_id.*", F.col("clean_text").alias("text"))
-    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return found.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
