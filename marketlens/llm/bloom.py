@@ -3,9 +3,10 @@
 A key counted ``c`` times has level ``1 + floor(log2(c))`` and is entered once
 for every level up to its own; a lookup probes level after level until one is
 missing. Keys are dealt into segments by their leading bits, so that Spark
-builds each segment in its own group and the filter's size never depends on
-the data. A segment that would get too full leaves out its lowest levels;
-``build_filter_and_rest`` returns the counts left out as a table.
+builds each segment in its own group. ``build_filter`` makes one filter of a fixed
+size, in which a segment that would get too full leaves out its lowest levels.
+``build_filters`` leaves nothing out: it makes segments as large as their keys
+need and deals them into as many filters of bounded size, to be probed in turn.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlens.llm.words import mix
 
@@ -34,11 +36,11 @@ def level_count(levels: np.ndarray) -> np.ndarray:
     return np.where(levels < 2, levels, 2.0 ** (levels - 0.5))
 
 
-def probe_bits(keys: np.ndarray, level: int, segment_bits: int) -> np.ndarray:
+def probe_bits(keys: np.ndarray, level: int, segment_bits: int | np.ndarray) -> np.ndarray:
     """Bit positions inside the segment, one row per probe."""
     spread = mix(keys + np.uint64(level * LEVEL_STEP % 2**64))
     stride = (spread >> np.uint64(32)) | np.uint64(1)
-    return np.stack([(spread + np.uint64(i) * stride) & np.uint64(segment_bits - 1) for i in range(PROBES)])
+    return np.stack([(spread + np.uint64(i) * stride) & (np.uint64(segment_bits) - np.uint64(1)) for i in range(PROBES)])
 
 
 def pack(keys: np.ndarray, counts: np.ndarray, segments: int) -> pa.RecordBatch:
@@ -73,21 +75,42 @@ class CountFilter:
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key; 0 if it was not entered."""
         segments, width = self.bits.shape
-        flat = self.bits.reshape(-1)
-        base = (keys >> np.uint64(65 - segments.bit_length())) * np.uint64(width)
+        return find_levels(self.bits.reshape(-1), keys, (keys >> np.uint64(65 - segments.bit_length())) * np.uint64(width), width * 8)
+
+
+def find_levels(flat: np.ndarray, keys: np.ndarray, base: np.ndarray, segment_bits: int | np.ndarray) -> np.ndarray:
+    """The level of each key, whose segment starts at the byte ``base`` and has ``segment_bits``."""
+    found = np.zeros(len(keys), dtype=np.int64)
+    active = np.arange(len(keys))
+    level = 0
+    while len(active):
+        level += 1
+        hit = np.ones(len(active), dtype=bool)
+        for row in probe_bits(keys[active], level, segment_bits if np.isscalar(segment_bits) else segment_bits[active]):
+            hit &= (flat[base[active] + (row >> np.uint64(3))] >> (row & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        active = active[hit]
+        found[active] = level
+        if level == 64:
+            break
+    return found
+
+
+@dataclass
+class FilterPart:
+    """The segments of a filter from number ``first`` on, each with its own size."""
+
+    segments: int
+    first: int
+    widths: np.ndarray  # bytes, powers of two
+    bits: np.ndarray
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key; 0 if it was not entered or belongs to another part."""
+        own = (keys >> np.uint64(65 - self.segments.bit_length())).astype(np.int64) - self.first
+        here = np.flatnonzero((own >= 0) & (own < len(self.widths)))
+        starts = (np.cumsum(self.widths) - self.widths).astype(np.uint64)
         found = np.zeros(len(keys), dtype=np.int64)
-        active = np.arange(len(keys))
-        level = 0
-        while len(active):
-            level += 1
-            at = probe_bits(keys[active], level, width * 8)
-            hit = np.ones(len(active), dtype=bool)
-            for row in at:
-                hit &= (flat[base[active] + (row >> np.uint64(3))] >> (row & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            active = active[hit]
-            found[active] = level
-            if level == 64:
-                break
+        found[here] = find_levels(self.bits, keys[here], starts[own[here]], self.widths[own[here]].astype(np.uint64) * np.uint64(8))
         return found
 
 
@@ -103,40 +126,66 @@ def build_filter(packed: DataFrame, megabytes: int, segments: int = 256,
     return _collected(_segments(packed, megabytes, segments, level, keep_all), megabytes, segments)
 
 
-def build_filter_and_rest(packed: DataFrame, megabytes: int, segments: int = 256) -> tuple[CountFilter, DataFrame]:
-    """A filter of counts, and ``(key, n)`` for the keys that it had no room for."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(keys, np.int64)), pa.array(np.frombuffer(counts, np.int64))], ["key", "n"])
+def build_filters(packed: DataFrame, megabytes: int, segments: int) -> Iterator[FilterPart]:
+    """Add up packed counts and enter every key into one of as many filters as they need.
 
-    built = _segments(packed, megabytes, segments).checkpoint()
-    return _collected(built, megabytes, segments), built.select("keys", "counts").mapInArrow(run, "key long, n long")
+    Each filter has at most ``megabytes`` MB, unless a single segment needs more.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        keys, counts = _joined(table)
+        levels = count_level(counts)
+        width = 8
+        while levels.sum() * PROBES > LOAD * width * 8:
+            width *= 2
+        return pa.table({"segment": table["segment"].slice(0, 1), "bits": pa.array([_entered(keys, levels, width)], pa.binary())})
+
+    built = packed.groupBy("segment").applyInArrow(run, "segment int, bits binary").checkpoint()
+    widths = np.full(segments, 8)  # a segment without keys is an empty one
+    for row in built.select("segment", F.length("bits").alias("width")).collect():
+        widths[row.segment] = row.width
+    first = 0
+    while first < segments:
+        size = np.cumsum(widths[first:])
+        last = first + max(1, int(np.searchsorted(size, megabytes * 2**20, "right")))
+        part = FilterPart(segments, first, widths[first:last], np.zeros(size[last - first - 1], dtype=np.uint8))
+        starts = np.cumsum(part.widths) - part.widths
+        for row in built.filter(F.col("segment").between(first, last - 1)).toLocalIterator():
+            start = starts[row.segment - first]
+            part.bits[start : start + len(row.bits)] = np.frombuffer(row.bits, dtype=np.uint8)
+        yield part
+        first = last
+
+
+def _joined(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of packed rows with their counts."""
+    column = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
+    return add_up(column("keys", np.uint64), column("counts", np.uint32))
+
+
+def _entered(keys: np.ndarray, levels: np.ndarray, width: int) -> bytes:
+    """A segment of ``width`` bytes that holds each key at every level up to its own."""
+    bits = np.zeros(width * 8, dtype=bool)
+    for number in range(1, int(levels.max(initial=0)) + 1):
+        bits[probe_bits(keys[levels >= number], number, width * 8).reshape(-1)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
 
 
 def _segments(packed: DataFrame, megabytes: int, segments: int,
               level: Callable[[np.ndarray], np.ndarray] = count_level, keep_all: bool = False) -> DataFrame:
-    """The bits of each segment, with the keys left out and their counts."""
+    """The bits of each segment, and the total count of the keys left out."""
     width = megabytes * 2**20 // segments
 
     def run(table: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
-        keys, counts = add_up(joined("keys", np.uint64), joined("counts", np.uint32))
+        keys, counts = _joined(table)
         levels = level(counts)
         sizes = np.bincount(levels, weights=levels, minlength=2)
         fits = np.ones(len(sizes), dtype=bool) if keep_all else np.cumsum(sizes[::-1])[::-1] * PROBES <= LOAD * width * 8
         least = max(1, int(np.argmax(fits))) if fits.any() else len(sizes)
-        bits = np.zeros(width * 8, dtype=bool)
-        entered = keys[levels >= least]
-        own = levels[levels >= least]
-        for number in range(1, int(own.max(initial=0)) + 1):
-            bits[probe_bits(entered[own >= number], number, width * 8).reshape(-1)] = True
-        out = (levels > 0) & (levels < least)
-        return pa.table({"segment": table["segment"].slice(0, 1), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary()),
-                         "left_out": pa.array([int(counts[out].sum())], pa.int64()), "keys": pa.array([keys[out].tobytes()], pa.binary()),
-                         "counts": pa.array([counts[out].astype(np.int64).tobytes()], pa.binary())})
-
-    return packed.groupBy("segment").applyInArrow(run, "segment int, bits binary, left_out long, keys binary, counts binary")
+        kept = levels >= least
+        return pa.table({"segment": table["segment"].slice(0, 1), "bits": pa.array([_entered(keys[kept], levels[kept], width)], pa.binary()),
+                         "left_out": pa.array([int(counts[(levels > 0) & ~kept].sum())], pa.int64())})
+
+    return packed.groupBy("segment").applyInArrow(run, "segment int, bits binary, left_out long")
 
 
 def _collected(built: DataFrame, megabytes: int, segments: int) -> CountFilter:
