@@ -6,7 +6,8 @@ record that does not differ from its branch's. The pages that rules
 decide label the templates. Down the tree from all pages over the host to the
 full template, a branch whose share of allowed pages does not differ
 significantly from its parent's is merged with it; any other branch gets its own
-share, smoothed towards the parent's. A template is rejected if less than half of it is clean.
+share, smoothed towards the parent's. A branch's share counts for sections without labelled pages
+only if at least two labelled sections agree. A template is rejected if less than half of it is clean.
 """
 
 from __future__ import annotations
@@ -81,11 +82,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], few_pages: in
     tree = tree.withColumn("purity", F.lit(whole))
     for level in range(depth + 1):
         tree = tree.withColumn("node", F.slice("template", 1, level))
-        record = tree.groupBy("host", "node").agg(F.sum("labelled").alias("node_n"), F.sum("clean").alias("node_clean"))
+        sections = tree.groupBy("host", "node", F.get("template", F.lit(level)).alias("section")).agg(F.sum("labelled").alias("n"), F.sum("clean").alias("clean"))
+        labelled = F.col("section").isNotNull() & (F.col("n") > 0)
+        rejected = 2 * F.col("clean") < F.col("n")
+        record = sections.groupBy("host", "node").agg(
+            F.sum("n").alias("node_n"), F.sum("clean").alias("node_clean"),
+            F.count_if(labelled & rejected).alias("bad"), F.count_if(labelled & ~rejected).alias("fine"))
+        # One section's record says nothing about its siblings; several that agree do. At the last level a node is a template of its own.
+        speaks = F.lit(level == depth) | (F.least("bad", "fine") == 0) & (F.greatest("bad", "fine") > 1)
         p, n, good = F.col("purity"), F.col("node_n"), F.col("node_clean")
         similar = F.abs(good - n * p) <= z * F.sqrt(n * p * (1 - p))
         tree = tree.join(record, ["host", "node"]).withColumn(
-            "purity", F.when(similar, p).otherwise((good + weight * p) / (n + weight))).drop("node", "node_n", "node_clean").checkpoint()
+            "purity", F.when(similar | ~speaks, p).otherwise((good + weight * p) / (n + weight))).drop("node", "node_n", "node_clean", "bad", "fine").checkpoint()
     judged = parsed.join(tree.select("host", "shape", "template", "purity"), ["host", "shape"])
     own = F.when(F.col("purity") >= 0.5, "allow").otherwise("block")
     return judged.select("page_id", "host", "path", F.col("match.rule").alias("rule"),

@@ -25,7 +25,7 @@ def test_templates_follow_their_labelled_pages(spark):
             + [f"http://good.example/c/{i}.html" for i in range(60)] + [f"http://new.example/{w}" for w in ("x", "y")])
     got = judged(spark, urls)
     by = {r["path"][:3]: (r["verdict"], r["template"]) for r in got if r["host"] == "bad.example"}
-    assert by["/b/"][0] == "block" and by["/a/"] == ("block", "bad.example/a/*")
+    assert by["/b/"][0] == "allow" and by["/a/"] == ("block", "bad.example/a/*")
     assert {r["verdict"] for r in got if r["host"] == "new.example"} == {"allow"}
     assert len(got) == len(urls)
 
@@ -39,5 +39,14 @@ def test_small_and_deep_sections_keep_their_own_record(spark):
     assert {tuple(r) for r in got} == {("h.example", "allow", 8), ("d.example", "block", 40)}
 
 
+def test_one_blocked_section_leaves_the_others_alone(spark):
+    """Two blocked sections that agree speak for a third; one alone does not."""
+    rules = [("block", "one.example/de/"), ("block", "two.example/de/"), ("block", "two.example/fr/"), ("allow", "ok.example/")]
+    urls = [f"http://{h}.example/{s}/{i}" for h in ("one", "two") for s, n in (("en", 200), ("de", 20), ("fr", 20 * (h == "two"))) for i in range(n)]
+    df = spark.createDataFrame(list(enumerate(urls + [f"http://ok.example/a/{i}" for i in range(300)])), "page_id long, url string")
+    got = judge_urls(df, rules).filter("rule is null").groupBy("host", "verdict").count().collect()
+    assert {tuple(r) for r in got} == {("one.example", "allow", 200), ("two.example", "block", 200)}
+
+
 def test_empty_table(spark):
     assert judged(spark, []) == []
