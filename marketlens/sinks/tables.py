@@ -34,6 +34,15 @@ def _next_version(spark: SparkSession, root: str) -> int:
     return max(_version_numbers(spark, root), default=0) + 1
 
 
+def version_folder(root: str, version: int) -> str:
+    return f"{root}/{VERSION_PREFIX}{version:010d}"
+
+
+def next_version_folder(spark: SparkSession, root: str) -> str:
+    """Folder for a new version of the table at ``root``; it becomes current once its write has completed."""
+    return version_folder(root, _next_version(spark, root))
+
+
 def current_version(spark: SparkSession, root: str) -> int | None:
     """Newest complete version of the snapshot table, or None if absent.
 
@@ -41,7 +50,7 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     number of old versions kept.
     """
     for v in reversed(_version_numbers(spark, root)):
-        if storage.exists(spark, f"{root}/{VERSION_PREFIX}{v:010d}/_SUCCESS"):
+        if storage.exists(spark, f"{version_folder(root, v)}/_SUCCESS"):
             return v
     return None
 
@@ -56,7 +65,7 @@ def remove_superseded(spark: SparkSession, root: str, created: set[int], keep: i
     newer_kept = [v for v in sorted(created, reverse=True) if v <= current][:keep]
     for v in sorted(created):
         if v < current and v not in newer_kept:
-            storage.remove_own(spark, f"{root}/{VERSION_PREFIX}{v:010d}")
+            storage.remove_own(spark, version_folder(root, v))
             created.discard(v)
 
 
@@ -65,7 +74,7 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     v = current_version(spark, root)
     if v is None:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{root}/{VERSION_PREFIX}{v:010d}")
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(version_folder(root, v))
 
 
 def replace_snapshot(df: DataFrame, root: str) -> int:
@@ -81,7 +90,7 @@ def replace_snapshot(df: DataFrame, root: str) -> int:
         df.select(*SNAPSHOT_COLUMNS)
         .sortWithinPartitions("fetched_at", "market_cap_rank")
         .write.mode("errorifexists")
-        .parquet(f"{root}/{VERSION_PREFIX}{version:010d}")
+        .parquet(version_folder(root, version))
     )
     return version
 

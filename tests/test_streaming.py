@@ -66,8 +66,10 @@ def test_ingest_history_and_snapshot(spark, scratch, per_trigger):
     assert snap.select(F.max("fetched_at")).first()[0] == dt.datetime(2026, 3, 5, 0, 10, 5)
     bad = spark.read.parquet(paths.file_log).filter("verdict = 'bad'").select("file_name").collect()
     assert [r[0].endswith("c4/p1.json") for r in bad] == [True]
-    cards = read_panel(spark, paths.panels, "card_assets").orderBy("fetched_at").collect()
-    assert cards[-1]["total_assets"] == 3
+    assert [r["total_assets"] for r in read_panel(spark, paths.panels, "card_assets").collect()] == [3]
+    # No row of an earlier snapshot is left, in no version.
+    everything = spark.read.parquet(paths.panels)
+    assert everything.select("fetched_at").distinct().count() == everything.select("version").distinct().count() == 1
 
 
 @pytest.mark.parametrize("crash_at", [1, 3])
