@@ -8,9 +8,12 @@ carrying them on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.exprs import round_half_even, trend_label
 from marketlens.operators.movement import previous_cycles
 from marketlens.operators.sequence import running_product
 
@@ -110,3 +113,49 @@ def asset_risk(quotes: DataFrame) -> DataFrame:
         F.when(enough & varies("m"), F.covar_pop("r", "m") / F.nullif(F.var_pop("m"), F.lit(0.0))).alias("beta"),
         F.when(enough & varies("m") & varies("r"), F.covar_pop("r", "m") / F.nullif(F.stddev_pop("r") * F.stddev_pop("m"), F.lit(0.0))).alias("correlation"),
     )
+
+
+def _positive(column: str) -> Column:
+    """Whether a value is finite and above 0."""
+    return (F.col(column) > 0) & (F.col(column) < float("inf"))
+
+
+def cap_change_drivers(quotes: DataFrame) -> DataFrame:
+    """What changed the total cap since the cycle before: prices, supplies, or assets that ``appeared`` or ``vanished``, in whole dollars.
+
+    Only quotes with a price and a cap count. ``price_effect`` is what the caps before would have gained with the prices now,
+    ``supply_effect`` the rest of the change of assets quoted in both cycles.
+    """
+    rows = cycle_quotes(quotes.filter(_positive("current_price") & _positive("market_cap")))
+    pairs = previous_cycles(rows).filter(F.col("previous_at").isNotNull())
+    now = rows.join(pairs, "fetched_at").select("fetched_at", "id", F.struct("price", "cap").alias("now"))
+    before = rows.withColumnRenamed("fetched_at", "previous_at").join(pairs, "previous_at").select("fetched_at", "id", F.struct("price", "cap").alias("before"))
+    both = now.unionByName(before, allowMissingColumns=True).groupBy("fetched_at", "id").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    old, new = F.col("before.cap"), F.col("now.cap")
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
+    by_price = total(old * (F.col("now.price") / F.col("before.price") - 1))
+    effects = {
+        "cap_change": total(new) - total(old), "price_effect": by_price, "supply_effect": total(new - old) - by_price,
+        "appeared": total(F.when(old.isNull(), new)), "vanished": -total(F.when(new.isNull(), old)),
+    }
+    return both.groupBy("fetched_at").agg(*[round_half_even(value, 0).alias(name) for name, value in effects.items()])
+
+
+def trend_outcomes(quotes: DataFrame, hours: Sequence[int] = (1, 6, 24), slot_minutes: int = 10) -> DataFrame:
+    """How prices went on after each trend label: per ``trend`` and ``hours`` the mean change in percent and how many percent of prices rose.
+
+    A quote is compared with the same asset's quote exactly that many hours later, by slots of ``slot_minutes``. The
+    newest quote of an asset stands for its slot.
+    """
+    change = lambda column: F.nanvl(F.coalesce(column, F.lit(0.0)), F.lit(0.0))
+    best = F.max(F.struct(
+        "fetched_at", "landed_at", "position", F.col("current_price").alias("price"),
+        change("price_change_percentage_24h").alias("p24"), change("price_change_percentage_7d_in_currency").alias("p7")))
+    slot = F.floor(F.unix_seconds("fetched_at") / (slot_minutes * 60)).alias("slot")
+    rows = quotes.filter(F.col("id").isNotNull() & _positive("current_price")).groupBy("id", slot).agg(best.alias("best"))
+    later = rows.select("id", "slot", F.col("best.price").alias("later"))
+    asked = rows.select("id", "slot", F.col("best.price").alias("price"), trend_label("best.p24", "best.p7").alias("trend"), F.explode(F.array(*map(F.lit, hours))).alias("hours"))
+    pairs = asked.withColumn("slot", F.col("slot") + F.col("hours") * (60 // slot_minutes)).join(later, ["id", "slot"])
+    return pairs.groupBy("trend", "hours").agg(
+        F.count("*").alias("quotes"), F.avg((F.col("later") - F.col("price")) / F.col("price") * 100).alias("mean_change_pct"),
+        (F.avg((F.col("later") > F.col("price")).cast("double")) * 100).alias("rose_pct"))

@@ -8,6 +8,7 @@ state, and returns the resulting DataFrame.
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -22,17 +23,19 @@ from marketlens.operators.normalize import (
     stamp_cycle,
     top_universe,
 )
-from marketlens.operators.sequence import carry_forward
+from marketlens.operators.quarantine import with_reasons
+from marketlens.operators.sequence import carry_forward, running_max
 from marketlens.operators.snapshot import load_preview
 from marketlens.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from marketlens.session import run_dir, use_utc
 from marketlens.sinks import storage
-from marketlens.sinks.dashboard import refresh_panels, stored_panel_rows
+from marketlens.sinks.dashboard import refresh_panels, replace_dashboard, stored_panel_rows
 from marketlens.sinks.tables import (
     landing_folder_name,
     read_history,
     read_snapshot,
     rebalanced,
+    remove_superseded,
     replace_snapshot,
     write_history,
     write_landing,
@@ -48,6 +51,7 @@ from marketlens.sources.landing import (
 )
 from marketlens.sources.market_api import fetch_pages, http_transport, read_market_pages, recorded_transport
 from marketlens.sources.tables import read_table
+from marketlens.streaming.ingest import IngestPaths
 
 LOG = logging.getLogger("marketlens.loads")
 
@@ -169,55 +173,42 @@ def load_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_load_audit(read_table(spark, data_dir, "landing_records"))
 
 
-def last_loaded_records(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """Records of the last file, in (landed_at, file_name) order, that
-    loaded (``ok`` or ``[]``); what a per-file replacing loader leaves."""
-    parsed = parse_landed_lines(lines) if parsed is None else parsed
-    last = (
-        file_verdicts(parsed)
-        .filter(F.col("verdict").isin(VERDICT_OK, VERDICT_EMPTY))
-        .select(F.max(F.struct("landed_at", "file_name"))["file_name"])
-        .scalar()
-    )
-    return parsed.filter((F.col("file_name") == last) & (F.col("line_state") == "record")).select(
-        *SNAPSHOT_COLUMNS
-    )
-
-
 def load_landed_files(lines: DataFrame, table_root: str) -> DataFrame:
-    """Load landed files into the snapshot table as a per-file replacing
-    loader would, and return the table.
-
-    The end state (the last loaded file's records) is written as one new
-    table version, so the replacement is atomic and a failing file keeps the
-    previous snapshot. The per-file audit (rows before, incoming, after) is
-    stored beside the table, with the first five rows by rank of each load.
-    The lines are parsed once and shared by the three outputs.
+    """Load landed files into the snapshot table one after the other, in (landed_at, file_name) order, and return the table.
+
+    Each file that conforms replaces the whole table by its records in one atomic step, and one that
+    is only ``[]`` empties it; a failing file changes nothing. Rows before, incoming and after each load are logged
+    and stored in ``<table_root>/_audit``, the first five rows by rank of each load in ``_preview``. The lines are
+    parsed once, and stored by file so that a load reads only its own.
     """
     spark = lines.sparkSession
     parsed = parse_landed_lines(lines).persist()
+    staged, folder = f"{table_root}/_records-{uuid.uuid4().hex[:12]}", F.sha2("file_name", 256).alias("file")
     try:
-        replace_snapshot(last_loaded_records(lines, parsed), table_root)
-        file_load_audit(lines, parsed).write.mode("overwrite").parquet(f"{table_root}/_audit")
+        records = parsed.filter(F.col("line_state") == "record").select(*SNAPSHOT_COLUMNS, folder)
+        rebalanced(records, "file").write.partitionBy("file").parquet(staged)
         load_previews(parsed).write.mode("overwrite").parquet(f"{table_root}/_preview")
+        files = file_verdicts(parsed).orderBy("landed_at", "file_name").select("file_name", "verdict", folder).collect()
     finally:
         parsed.unpersist()
+    audit, created, after = [], set(), read_snapshot(spark, table_root).count()
+    for file in files:
+        before, rows_in = after, None
+        if file.verdict in (VERDICT_OK, VERDICT_EMPTY):
+            source = f"{staged}/file={file.file}"
+            incoming = spark.read.schema(SNAPSHOT_SCHEMA).parquet(source) if file.verdict == VERDICT_OK else spark.createDataFrame([], SNAPSHOT_SCHEMA)
+            rows_in = incoming.count()
+            created.add(replace_snapshot(incoming, table_root))
+            after = read_snapshot(spark, table_root).count()
+            remove_superseded(spark, table_root, created)
+        audit.append((file.file_name, before, rows_in, after, rows_in is not None))
+        LOG.info("%s: rows before %s, incoming %s, after %s", *audit[-1][:4])
+    spark.createDataFrame(audit, "file_name string, rows_before long, rows_in long, rows_after long, loaded boolean").write.mode("overwrite").parquet(f"{table_root}/_audit")
+    storage.remove_own(spark, staged)
     table = read_snapshot(spark, table_root)
-    log_load(spark.read.parquet(f"{table_root}/_audit"), table)
-    return table
-
-
-def log_load(audit: DataFrame, table: DataFrame) -> None:
-    """Log how many files loaded or failed, the table's final size, and its
-    first five rows by rank (never more than a handful of rows)."""
-    totals = audit.agg(
-        F.count_if("loaded").alias("loaded"), F.count_if(~F.col("loaded")).alias("failed")
-    ).first()
-    LOG.info("files loaded %s, failed %s; snapshot rows %s",
-             totals["loaded"], totals["failed"], table.count())
     for row in load_preview(table).collect():
-        LOG.info("  %s. %s %s 24h %s cap %s", row["rank"], row["symbol"], row["price"],
-                 row["change_24h_pct"], row["market_cap"])
+        LOG.info("  %s. %s %s 24h %s cap %s", row["rank"], row["symbol"], row["price"], row["change_24h_pct"], row["market_cap"])
+    return table
 
 
 def load_previews(parsed: DataFrame, n: int = 5) -> DataFrame:
@@ -430,24 +421,103 @@ def land_fetched_pages(pages: DataFrame, landing_root: str) -> None:
     write_landing(quotes.select(*normalized_columns(quotes), "cycle_at"), landing_root, cycle_col="cycle_at")
 
 
-def market_api_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every page of every cycle from the recorded answers of the market API, land the complete cycles and return their records.
+def fetch_recorded_pages(responses: DataFrame, path: str) -> DataFrame:
+    """Fetch every page of every cycle from recorded answers of the market API, store the pages at ``path`` and return them.
 
-    ``api_responses`` stands in for the API: each request gets the next recorded answer for its page.
+    The recording stands in for the API: each request gets the next answer recorded for its page, and arrives when that one did.
     """
-    use_utc(spark)
-    root = run_dir(spark, "api-pages")
-    responses = read_table(spark, data_dir, "api_responses")
     answers = lambda *columns: F.array_sort(F.collect_list(F.struct("attempt", *columns)))
     recorded = responses.groupBy("cycle_at", "page").agg(answers("status_code", "body").alias("recorded"))
     fetched = fetch_pages(recorded, "recorded", lambda row: recorded_transport(row["recorded"]), wait=0)
     arrived = responses.groupBy("cycle_at", "page").agg(answers("received_at").alias("times"))
     fetched = fetched.drop("received_at").join(arrived, ["cycle_at", "page"]).withColumn("received_at", F.get("times", F.col("attempt") - 1)["received_at"])
-    fetched.drop("times").write.mode("errorifexists").parquet(f"{root}/pages")
-    land_fetched_pages(spark.read.parquet(f"{root}/pages"), f"{root}/landing")
+    fetched.drop("times").write.mode("errorifexists").parquet(path)
+    return responses.sparkSession.read.parquet(path)
+
+
+def market_api_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every page of every cycle from the recorded answers of the market API, land the complete cycles and return their records."""
+    use_utc(spark)
+    root = run_dir(spark, "api-pages")
+    land_fetched_pages(fetch_recorded_pages(read_table(spark, data_dir, "api_responses"), f"{root}/pages"), f"{root}/landing")
     return read_landed_records(spark, f"{root}/landing").select(*SNAPSHOT_COLUMNS)
 
 
+def run_outcomes(pages: DataFrame) -> DataFrame:
+    """How the run of each cycle in ``pages`` (see :func:`fetch_pages`) ends, one row per ``cycle_at``.
+
+    ``status`` is ``failed`` if a page can't be used, ``empty`` if no page holds an asset, else ``loaded``, with
+    the number of ``rows`` and the stamp they load under. A failed run names its first page at fault, with
+    the answer's status and first 200 characters.
+    """
+    fault = F.min(F.when(F.col("error").isNotNull(), F.struct("page", "status", "body_start")))
+    runs = pages.groupBy("cycle_at").agg(
+        fault.alias("fault"), F.sum(F.size("quotes")).alias("quotes"), F.date_trunc("second", F.max("received_at")).alias("stamp"))
+    status = F.when(F.col("fault").isNotNull(), "failed").when(F.col("quotes") == 0, "empty").otherwise("loaded")
+    loaded = F.col("status") == "loaded"
+    return runs.withColumn("status", status).select(
+        "cycle_at", "status", F.when(loaded, F.col("quotes")).otherwise(0).cast("long").alias("rows"), F.when(loaded, F.col("stamp")).alias("fetched_at"),
+        F.col("fault.page").alias("failed_page"), F.col("fault.status").alias("failed_status"), F.col("fault.body_start").alias("response_start"))
+
+
+def ingest_fetched_cycles(pages: DataFrame, root: str) -> DataFrame:
+    """Land and load the fetched cycles into the tables under ``root``, and return one row per run (see :func:`run_outcomes`).
+
+    Complete cycles land first, then all of them enter the history. The newest one becomes the
+    snapshot unless the stored one is newer, and the dashboard follows it. A failed or
+    empty run changes no table. ``snapshot_at`` is the newest cycle loaded up to each run.
+    The runs are added to the ledger ``<root>/runs``. The landed files, which this call made, go once they have loaded.
+    ``pages`` is read several times, so it must be stored.
+    """
+    spark, paths = pages.sparkSession, IngestPaths.under(root, with_panels=True)
+    landing, ledger = run_dir(spark, "landing"), f"{root}/runs/batch={uuid.uuid4().hex}"
+    land_fetched_pages(pages, landing)
+    records = read_landed_records(spark, landing)
+    stored = read_snapshot(spark, paths.snapshot).agg(F.max("fetched_at")).first()[0]
+    newest = records.agg(F.max("fetched_at")).first()[0]
+    if newest is not None:
+        write_history(records, paths.history)
+        if stored is None or newest >= stored:
+            replace_snapshot(records.filter(F.col("fetched_at") == F.lit(newest)), paths.snapshot)
+            replace_dashboard(read_snapshot(spark, paths.snapshot), paths.panels)
+    runs = running_max(run_outcomes(pages).withColumn("_day", F.to_date("cycle_at")), "fetched_at", "snapshot_at", ["cycle_at"], "_day")
+    runs.select(
+        "cycle_at", "status", "rows", F.greatest("snapshot_at", F.lit(stored).cast("timestamp")).alias("snapshot_at"),
+        "failed_page", "failed_status", "response_start",
+    ).write.parquet(ledger)
+    storage.remove_own(spark, landing)
+    return spark.read.parquet(ledger)
+
+
+def scheduled_ingest_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch, land and load every cycle from the recorded answers of the market API, and report how each run ended."""
+    use_utc(spark)
+    root = run_dir(spark, "scheduled-ingest")
+    return ingest_fetched_cycles(fetch_recorded_pages(read_table(spark, data_dir, "api_responses"), f"{root}/pages"), root)
+
+
+def ingest_from_api(spark: SparkSession, url: str, root: str, pages: int = 1, connect=None) -> DataFrame:
+    """Fetch the cycle that is due now from the market API and load it into the tables under ``root``; returns its run.
+
+    ``connect`` is passed on to :func:`fetch_pages`.
+    """
+    use_utc(spark)
+    now = int(datetime.now(timezone.utc).timestamp())
+    due = spark.range(1, pages + 1).select(F.timestamp_seconds(F.lit(now - now % 600)).alias("cycle_at"), F.col("id").cast("int").alias("page"))
+    path = run_dir(spark, "fetched")
+    fetch_pages(due, url, **({"connect": connect} if connect else {})).write.parquet(path)
+    return ingest_fetched_cycles(spark.read.parquet(path), root)
+
+
+def quarantine_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store quotes whose own numbers can't be true apart from the others, and return them with the rules they break."""
+    use_utc(spark)
+    root = run_dir(spark, "checked-quotes")
+    checked = with_reasons(read_table(spark, data_dir, "market_quotes"))
+    checked.write.partitionBy("quarantined").parquet(root)
+    return spark.read.schema(checked.schema).parquet(root).filter("quarantined").select("request_id", "position", "id", "fetched_at", "reasons")
+
+
 def fetch_cycle(
     spark: SparkSession,
     url: str,

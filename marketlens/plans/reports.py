@@ -331,3 +331,13 @@ def asset_drawdowns_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility, beta and market correlation of every asset."""
     return series.asset_risk(read_table(spark, data_dir, "market_quotes"))
+
+
+def cap_change_drivers_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed the total cap in each cycle: prices, supplies, or assets that appeared or vanished."""
+    return series.cap_change_drivers(read_table(spark, data_dir, "market_quotes"))
+
+
+def trend_outcomes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices went on 1, 6 and 24 hours after each trend label."""
+    return series.trend_outcomes(read_table(spark, data_dir, "market_quotes"))

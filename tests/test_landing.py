@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from marketlens.plans.loads import file_load_audit, last_loaded_records
+from marketlens.plans.loads import file_load_audit, load_landed_files
 from marketlens.sources.landing import conform_landing, validate_landing
 
 T0 = dt.datetime(2026, 3, 5, 0, 0, 0)
@@ -65,7 +65,7 @@ def test_conform_types_text_numbers_and_fractional_rank(spark):
     assert row["fetched_at"] == dt.datetime(2026, 3, 5, 0, 0, 5)
 
 
-def test_replacing_loader_audit_and_final_table(spark):
+def test_replacing_loader_audit_and_final_table(spark, scratch):
     files = [
         ("a.json", [record(1), record(2), record(3)]),
         ("b.json", [record(1), record(2, current_price="abc")]),
@@ -83,7 +83,8 @@ def test_replacing_loader_audit_and_final_table(spark):
         "e.json": (1, None, 1, False),
     }
     # The older cycle in d.json was loaded last among the good files, so it wins.
-    assert [r["id"] for r in last_loaded_records(lines).collect()] == ["asset-7"]
+    assert [r["id"] for r in load_landed_files(lines, scratch).collect()] == ["asset-7"]
+    assert {r["file_name"]: tuple(r)[1:] for r in spark.read.parquet(f"{scratch}/_audit").collect()} == audit
 
 
 def test_read_landing_array_and_lines_fail_fast(spark, scratch):

@@ -12,8 +12,10 @@ import duckdb
 import pytest
 
 from marketlens.functions.exprs import NUMBER
-from marketlens.plans.loads import fetch_cycle, market_api_pages_job, read_landed_records
+from marketlens.plans.loads import fetch_cycle, ingest_from_api, market_api_pages_job, read_landed_records, scheduled_ingest_runs_job
 from marketlens.schema import RAW_QUOTE_KEYS
+from marketlens.sinks.dashboard import shown_entries
+from marketlens.sinks.tables import read_history, read_snapshot
 from marketlens.sources.market_api import fetch_pages, read_market_pages, recorded_transport
 from tests.conftest import data_dir, same_multiset
 
@@ -121,3 +123,45 @@ def test_recorded_cycles_land_whole_or_not_at_all(spark, name):
     if os.path.isdir(data_dir(name)):
         want = list(plainly_landed(data_dir(name)))
         assert same_multiset(market_api_pages_job(spark, data_dir(name)).collect(), want) and want
+
+
+def plain_runs(folder: str):
+    """How each run ends, worked out cycle by cycle."""
+    landed = defaultdict(list)
+    for row in plainly_landed(folder):
+        landed[row[-1]].append(row)
+    cycles = defaultdict(lambda: defaultdict(list))
+    for at, page, *answer in duckdb.sql(f"SELECT cycle_at, page, attempt, status_code, body, received_at FROM '{folder}/api_responses.parquet'").fetchall():
+        cycles[at][page].append(answer)
+    newest = None
+    for at, pages in sorted(cycles.items()):
+        answers = {page: min((a for a in tries if a[1] == 200), default=None, key=lambda a: a[0]) for page, tries in pages.items()}
+        stamp = None if None in answers.values() else max(a[3] for a in answers.values()).replace(microsecond=0, tzinfo=None)
+        if stamp in landed:
+            newest = max(newest or stamp, stamp)
+            yield at.replace(tzinfo=None), "loaded", len(landed[stamp]), newest
+        else:
+            empty = stamp is not None and all((a[2] or "").strip() == "[]" for a in answers.values())
+            yield at.replace(tzinfo=None), "empty" if empty else "failed", 0, newest
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_every_run_is_reported(spark, name):
+    if os.path.isdir(data_dir(name)):
+        got = sorted(scheduled_ingest_runs_job(spark, data_dir(name)).collect())
+        assert [tuple(r)[:4] for r in got] == list(plain_runs(data_dir(name))) and {"failed", "loaded"} <= {r.status for r in got}
+        assert all((r.failed_page is not None) == (r.status == "failed") for r in got)
+
+
+def test_a_failed_run_keeps_the_tables(spark, scratch):
+    # Made-up answers: a good run, one whose second page fails, and one without any asset.
+    one = json.dumps([{"id": "alpha", "symbol": "btc", "name": "Alpha", "current_price": 10, "market_cap": 1e9, "market_cap_rank": 1}])
+    runs = [([(200, one), (200, "[]")], ("loaded", 1, None)), ([(200, one), (404, "gone " * 90)], ("failed", 0, ("gone " * 90)[:200])), ([(200, "[]")] * 2, ("empty", 0, None))]
+    for answers, (status, rows, start) in runs:
+        recorded = [[{"status_code": code, "body": body}] for code, body in answers]
+        (run,) = ingest_from_api(spark, "recorded", scratch, 2, lambda row: recorded_transport(recorded[row["page"] - 1])).collect()
+        assert (run.status, run.rows, run.response_start) == (status, rows, start)
+        assert [r.id for r in read_snapshot(spark, f"{scratch}/snapshot").collect()] == ["alpha"] == [r.id for r in read_history(spark, f"{scratch}/history").collect()]
+        assert run.snapshot_at == read_snapshot(spark, f"{scratch}/snapshot").first().fetched_at
+    assert shown_entries(spark, f"{scratch}/panels").filter("dataset = 'card_assets'").first().value == 1
+    assert spark.read.parquet(f"{scratch}/runs").count() == 3

@@ -106,6 +106,7 @@ def test_risk_equals_numpy(spark):
 CASES = [
     (reports.hourly_candles_report, series_sql.HOURLY_CANDLES_SQL), (reports.market_index_report, series_sql.MARKET_INDEX_SQL),
     (reports.asset_drawdowns_report, series_sql.ASSET_DRAWDOWNS_SQL), (reports.asset_risk_report, series_sql.ASSET_RISK_SQL),
+    (reports.cap_change_drivers_report, series_sql.CAP_CHANGE_DRIVERS_SQL), (reports.trend_outcomes_report, series_sql.TREND_OUTCOMES_SQL),
 ]
 
 
