@@ -39,8 +39,8 @@ b AS (SELECT c.fetched_at, id, price, cap FROM q JOIN c ON q.fetched_at = c.prev
 e AS (SELECT fetched_at, coalesce(sum(n.cap), 0) - coalesce(sum(b.cap), 0) AS cap_change, coalesce(sum(b.cap * (n.price / b.price - 1)), 0) AS price_effect,
   coalesce(sum(n.cap - b.cap), 0) AS kept, coalesce(sum(n.cap) FILTER (b.cap IS NULL), 0) AS appeared, -coalesce(sum(b.cap) FILTER (n.cap IS NULL), 0) AS vanished
   FROM n FULL JOIN b USING (fetched_at, id) GROUP BY fetched_at)
-SELECT fetched_at, round_even(cap_change, 0) AS cap_change, round_even(price_effect, 0) AS price_effect, round_even(kept - price_effect, 0) AS supply_effect,
-  round_even(appeared, 0) AS appeared, round_even(vanished, 0) AS vanished FROM e"""
+SELECT fetched_at, round_even(cap_change, 0) + 0.0::DOUBLE AS cap_change, round_even(price_effect, 0) + 0.0::DOUBLE AS price_effect, round_even(kept - price_effect, 0) + 0.0::DOUBLE AS supply_effect,
+  round_even(appeared, 0) + 0.0::DOUBLE AS appeared, round_even(vanished, 0) + 0.0::DOUBLE AS vanished FROM e"""
 
 TREND_OUTCOMES_SQL = """WITH v AS (
   SELECT *, CASE WHEN isnan(price_change_percentage_24h) THEN 0 ELSE coalesce(price_change_percentage_24h, 0) END AS p24,
