@@ -7,6 +7,8 @@ builds each segment in its own group. ``build_filter`` makes one filter of a fix
 size, in which a segment that would get too full leaves out its lowest levels.
 ``build_filters`` leaves nothing out: it makes segments as large as their keys
 need and deals them into as many filters of bounded size, to be probed in turn.
+``probe_segments`` is for filters too large to collect: the keys to look up come to
+the segments instead, so its cost doesn't depend on the number of filters.
 """
 
 from __future__ import annotations
@@ -132,12 +134,7 @@ def build_filters(packed: DataFrame, megabytes: int, segments: int) -> Iterator[
     Each filter has at most ``megabytes`` MB, unless a single segment needs more.
     """
     def run(table: pa.Table) -> pa.Table:
-        keys, counts = _joined(table)
-        levels = count_level(counts)
-        width = 8
-        while levels.sum() * PROBES > LOAD * width * 8:
-            width *= 2
-        return pa.table({"segment": table["segment"].slice(0, 1), "bits": pa.array([_entered(keys, levels, width)], pa.binary())})
+        return pa.table({"segment": table["segment"].slice(0, 1), "bits": pa.array([_roomy(table)], pa.binary())})
 
     built = packed.groupBy("segment").applyInArrow(run, "segment int, bits binary").checkpoint()
     widths = np.full(segments, 8)  # a segment without keys is an empty one
@@ -156,6 +153,33 @@ def build_filters(packed: DataFrame, megabytes: int, segments: int) -> Iterator[
         first = last
 
 
+def probe_segments(packed: DataFrame) -> DataFrame:
+    """Add up packed counts and look up every key of every packed row in the filter that they make.
+
+    ``packed`` has a column ``block`` besides those of ``pack``. Returns ``(block, segment, levels)``,
+    one byte per key in the order of the row's keys. Keys counted 0 times are looked up without being entered.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        bits = np.frombuffer(_roomy(table), dtype=np.uint8)
+        found = []
+        for row in table["keys"]:
+            keys = np.frombuffer(row.as_buffer(), dtype=np.uint64)
+            found.append(find_levels(bits, keys, np.zeros(len(keys), np.uint64), len(bits) * 8).astype(np.uint8).tobytes())
+        return pa.table({"block": table["block"], "segment": table["segment"], "levels": pa.array(found, pa.binary())})
+
+    return packed.groupBy("segment").applyInArrow(run, "block long, segment int, levels binary")
+
+
+def _roomy(table: pa.Table) -> bytes:
+    """The bits of one segment, as large as its keys need."""
+    keys, counts = _joined(table)
+    levels = count_level(counts)
+    width = 8
+    while levels.sum() * PROBES > LOAD * width * 8:
+        width *= 2
+    return _entered(keys, levels, width)
+
+
 def _joined(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of packed rows with their counts."""
     column = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)

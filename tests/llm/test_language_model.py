@@ -10,7 +10,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketlens.llm import bloom
+from marketlens.llm import bloom, language_model
 from marketlens.llm.language_model import text_scores
 from marketlens.llm.words import split_words
 
@@ -77,6 +77,25 @@ def test_score_is_never_above_a_plain_model(spark):
             assert plain - 0.45 * len(line) <= r.score <= plain + 0.1 + 0.02 * len(line)
 
 
+def test_a_spread_filter_gives_the_scores_of_a_broadcast_one(spark, monkeypatch):
+    """Invented texts in several blocks, some of them null, repeated or held out."""
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)
+    df = spark.createDataFrame(made_up_corpus(), "doc_id long, text string, training boolean").repartition(5)
+    broadcast, spread = (sorted(text_scores(df, head_words=50, pair_mb=mb).collect(), key=lambda r: r.doc_id) for mb in (1, 0))
+    for a, b in zip(broadcast, spread, strict=True):
+        assert a[:5] == b[:5] and math.isclose(a.base_score, b.base_score, rel_tol=1e-9)
+        assert math.isclose(a.score, b.score, rel_tol=1e-9)
+
+
+def test_one_pass_serves_any_number_of_filters(spark):
+    """Invented words whose pairs need several filters of 1 MB: the plan has no further join for each."""
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"w{rng.randrange(400_000)}" for _ in range(3000)), True) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, training boolean").repartition(8)
+    plan = text_scores(df, word_mb=1, pair_mb=1)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 2
+
+
 def test_no_training_rows_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a b", False)], "doc_id long, text string, training boolean")
     row = text_scores(df, word_mb=1, pair_mb=1).first()
