@@ -96,6 +96,15 @@ def test_one_pass_serves_any_number_of_filters(spark):
     assert plan.count("Join") == 2
 
 
+def test_words_beyond_the_broadcast_ones_keep_their_exact_counts(spark):
+    """Invented words, each several times: the score is the same however few counts are broadcast."""
+    rng = random.Random(9)
+    rows = [(i, " ".join(f"w{rng.randrange(60_000)}" for _ in range(1000)), i % 10 != 0) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, training boolean").repartition(8)
+    few, many = ({r.doc_id: r.score for r in text_scores(df, head_words=n).collect()} for n in (10, 1 << 17))
+    assert all(math.isclose(few[i], many[i], rel_tol=1e-9) for i in many)
+
+
 def test_no_training_rows_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a b", False)], "doc_id long, text string, training boolean")
     row = text_scores(df, word_mb=1, pair_mb=1).first()
