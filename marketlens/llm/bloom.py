@@ -45,12 +45,26 @@ def probe_bits(keys: np.ndarray, level: int, segment_bits: int | np.ndarray) ->
     return np.stack([(spread + np.uint64(i) * stride) & (np.uint64(segment_bits) - np.uint64(1)) for i in range(PROBES)])
 
 
+def key_steps(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them: the first bytes of all steps, then the second ones, and so on.
+
+    The leading bytes of steps are nearly all 0, so that compression leaves them out when keys are exchanged.
+    """
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def stepped_keys(data: bytes | pa.Buffer) -> np.ndarray:
+    """The keys that ``key_steps`` wrote."""
+    steps = np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view(np.uint64).reshape(-1), dtype=np.uint64)
+
+
 def pack(keys: np.ndarray, counts: np.ndarray, segments: int) -> pa.RecordBatch:
     """Sorted distinct keys with their counts as one row per segment."""
     bounds = np.searchsorted(keys >> np.uint64(65 - segments.bit_length()), np.arange(segments + 1, dtype=np.uint64))
     used = np.flatnonzero(np.diff(bounds))
-    cut = lambda values: pa.array([values[bounds[s] : bounds[s + 1]].tobytes() for s in used], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), cut(keys), cut(counts.astype(np.uint32))], ["segment", "keys", "counts"])
+    cut = lambda values, encode: pa.array([encode(values[bounds[s] : bounds[s + 1]]) for s in used], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), cut(keys, key_steps), cut(counts.astype(np.uint32), np.ndarray.tobytes)], ["segment", "keys", "counts"])
 
 
 PACKED = "segment int, keys binary, counts binary"
@@ -163,7 +177,7 @@ def probe_segments(packed: DataFrame) -> DataFrame:
         bits = np.frombuffer(_roomy(table), dtype=np.uint8)
         found = []
         for row in table["keys"]:
-            keys = np.frombuffer(row.as_buffer(), dtype=np.uint64)
+            keys = stepped_keys(row.as_buffer())
             found.append(find_levels(bits, keys, np.zeros(len(keys), np.uint64), len(bits) * 8).astype(np.uint8).tobytes())
         return pa.table({"block": table["block"], "segment": table["segment"], "levels": pa.array(found, pa.binary())})
 
@@ -182,8 +196,8 @@ def _roomy(table: pa.Table) -> bytes:
 
 def _joined(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of packed rows with their counts."""
-    column = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
-    return add_up(column("keys", np.uint64), column("counts", np.uint32))
+    keys = np.concatenate([stepped_keys(row.as_buffer()) for row in table["keys"]])
+    return add_up(keys, np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.uint32))
 
 
 def _entered(keys: np.ndarray, levels: np.ndarray, width: int) -> bytes:

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -123,6 +124,14 @@ def test_filter_returns_levels_and_drops_the_rarest_when_full(spark):
     assert bloom.build_filter(frame(), 4).left_out == 0
 
 
+def test_packed_keys_take_little_room():
+    """A made-up million of keys, whose packed form keeps each and compresses to little over six bytes a key."""
+    keys = np.unique(np.random.default_rng(4).integers(0, 2**64, 1_000_000, dtype=np.uint64))
+    packed = bloom.pack(keys, np.ones(len(keys)), 256)["keys"].to_pylist()
+    assert np.array_equal(np.concatenate([bloom.stepped_keys(row) for row in packed]), keys)
+    assert sum(len(pa.compress(row, "lz4_raw")) for row in packed) < 6.5 * len(keys)
+
+
 def test_several_filters_hold_every_key(spark):
     keys = np.unique(split_words([" ".join(f"k{i}" for i in range(900_000)).encode()]).hashes)
     counts = np.arange(len(keys)) % 9 + 1
