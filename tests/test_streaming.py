@@ -72,6 +72,17 @@ def test_ingest_history_and_snapshot(spark, scratch, per_trigger):
     assert everything.select("fetched_at").distinct().count() == everything.select("version").distinct().count() == 1
 
 
+def test_a_batch_logs_its_files_in_one_part(spark, scratch):
+    """40 made-up landed files, enough for every partition of a shuffle."""
+    for i in range(40):
+        write_file(f"{scratch}/landing/c{i:02}", "p1.json", [record(i, f"2026-03-05 00:{i:02}:05")], i)
+    paths = IngestPaths.under(f"{scratch}/state")
+    run_ingest(spark, f"{scratch}/landing/*/*.json", paths)
+    for log in (paths.file_log, paths.stamp_log):
+        parts = [name for name in os.listdir(f"{log}/batch_id=0") if name.startswith("part-")]
+        assert len(parts) == 1 and spark.read.parquet(log).count() == 40
+
+
 @pytest.mark.parametrize("crash_at", [1, 3])
 def test_restart_after_crash_between_writes(spark, scratch, crash_at):
     landing_case(f"{scratch}/landing")
