@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.exprs import round_half_even as r
 from marketlens.operators.normalize import normalize_quotes
+from marketlens.session import list_in_few_tasks
 from marketlens.sinks import storage
 
 STATS_SCHEMA = T.StructType(
@@ -58,6 +59,7 @@ def start_cycle_stats(
     max_file_age: str = "36500d",
 ) -> StreamingQuery:
     """Start the per-cycle statistics stream over Parquet quote files."""
+    list_in_few_tasks(spark)
     reader = spark.readStream.schema(quote_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -83,6 +83,24 @@ def test_a_batch_logs_its_files_in_one_part(spark, scratch):
         assert len(parts) == 1 and spark.read.parquet(log).count() == 40
 
 
+def test_many_landed_files_are_listed_in_few_tasks(spark, scratch):
+    """300 made-up landed files, which may not take a task each."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.unset(key)
+    try:
+        for i in range(300):
+            write_file(f"{scratch}/landing/c{i:03}", "p1.json", ["[]"], i)
+        q = start_ingest(spark, f"{scratch}/landing/*/*.json", IngestPaths.under(f"{scratch}/out"))
+        q.awaitTermination()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(q.runId))]
+        stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+        assert stages and max(stage.numTasks for stage in stages if stage) < 300
+    finally:
+        spark.conf.set(key, before)
+
+
 @pytest.mark.parametrize("crash_at", [1, 3])
 def test_restart_after_crash_between_writes(spark, scratch, crash_at):
     landing_case(f"{scratch}/landing")
